@@ -20,9 +20,10 @@ INT_MAX = 2_147_483_647
 # end of input; Java's ``$`` would also accept a trailing newline.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
-# ISO-8601 instant: date, 'T', time with an optional fraction, then 'Z' or a
-# +hh:mm / -hh:mm offset.  Calendar validity is checked by the cast afterwards.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+# ISO-8601 instant: date, 'T', time (hour 00-23, no leap second) with an
+# optional fraction, then 'Z' or a +hh:mm / -hh:mm offset.  Calendar validity
+# (30 February) is checked by the cast afterwards.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 # A JSON-style number: optional minus, digits, optional fraction and exponent.
 NUMBER_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"

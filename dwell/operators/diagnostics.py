@@ -139,8 +139,8 @@ def engaged_time_regressions(messages: DataFrame, sessions: DataFrame, arrival:
 def updates_before_create(messages: DataFrame, sessions: DataFrame, arrival: str = "line_id") -> DataFrame:
     """Sessions with a create and updates stamped before that create."""
     both = sessions.where((F.col("creates") > 0) & (F.col("updates") > 0))
-    updates = messages.where(F.col("message_type") == UPDATE).drop("created_at", "user_id", "document_id")
-    labeled = label_messages(updates, both)
+    updates = messages.where(F.col("message_type") == UPDATE)
+    labeled = label_messages(updates, both).drop("created_at", "user_id", "document_id")
     created = first_create(both, arrival).select("visit_id", "session_start", "created_at")
     early = labeled.join(created, ["visit_id", "session_start"]).where(F.col("updated_at") < F.col("created_at"))
     return early.groupBy("visit_id", "session_start", "created_at").agg(
