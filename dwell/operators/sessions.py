@@ -54,21 +54,19 @@ def event_times(messages: DataFrame, arrival: str = "line_id") -> DataFrame:
     return messages.select(arrival, "message_type", "visit_id", event_time().alias("event_time"))
 
 
-def session_partials(messages: DataFrame, arrival: str = "line_id") -> DataFrame:
-    """Turn each typed message into a one-message partial session.
+def message_facts(messages: DataFrame, arrival: str = "line_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per message: the values sessions aggregate.
 
     ``first_create`` is ``struct(arrival, created_at, user_id, document_id)``
     and ``latest_update`` is ``struct(updated_at, arrival, engaged_seconds,
     completion)``; their struct order makes ``min``/``max`` pick the first
-    create and the latest update.
+    create and the latest update.  ``keep`` columns are passed through.
     """
     is_create = F.col("message_type") == CREATE
     is_update = F.col("message_type") == UPDATE
-    t = event_time()
     return messages.select(
         "visit_id",
-        t.alias("start"),
-        t.alias("last"),
+        *keep,
         is_create.cast("long").alias("creates"),
         is_update.cast("long").alias("updates"),
         F.when(
@@ -93,6 +91,25 @@ def session_partials(messages: DataFrame, arrival: str = "line_id") -> DataFrame
     )
 
 
+def session_aggregates() -> list[Column]:
+    """Aggregates that merge partial sessions (or message facts) into sessions."""
+    return [
+        F.sum("creates").alias("creates"),
+        F.sum("updates").alias("updates"),
+        F.min("first_create").alias("first_create"),
+        F.max("latest_update").alias("latest_update"),
+        F.max("max_engaged_seconds").alias("max_engaged_seconds"),
+    ]
+
+
+def session_partials(messages: DataFrame, arrival: str = "line_id") -> DataFrame:
+    """Turn each typed message into a one-message partial session (:data:`PARTIAL_COLUMNS`)."""
+    facts = message_facts(messages.withColumn("_t", event_time()), arrival, keep=("_t",))
+    return facts.select(
+        "visit_id", F.col("_t").alias("start"), F.col("_t").alias("last"), *PARTIAL_COLUMNS[3:]
+    )
+
+
 def merge_sessions(partials: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Merge partial sessions of each visit id whose spans lie within the gap.
 
@@ -108,15 +125,7 @@ def merge_sessions(partials: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
     gap = F.make_interval(mins=F.lit(gap_minutes), secs=span_secs)
     return (
         partials.groupBy("visit_id", F.session_window("start", gap))
-        .agg(
-            F.min("start").alias("start"),
-            F.max("last").alias("last"),
-            F.sum("creates").alias("creates"),
-            F.sum("updates").alias("updates"),
-            F.min("first_create").alias("first_create"),
-            F.max("latest_update").alias("latest_update"),
-            F.max("max_engaged_seconds").alias("max_engaged_seconds"),
-        )
+        .agg(F.min("start").alias("start"), F.max("last").alias("last"), *session_aggregates())
         .select(*PARTIAL_COLUMNS)
     )
 
