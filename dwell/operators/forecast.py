@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOUR = F.make_interval(hours=F.lit(1))
+
+def _one_hour():
+    return F.make_interval(hours=F.lit(1))
 
 
 def _hour_of_day(ts):
@@ -38,7 +40,7 @@ def dense_hourly_series(summaries: DataFrame, min_share: float = 0.005) -> DataF
         .where(F.col("_v") >= F.lit(min_share) * total)
         .select("document_id")
     )
-    grid = busy.select("document_id", F.explode(F.sequence(first, last, HOUR)).alias("window_start"))
+    grid = busy.select("document_id", F.explode(F.sequence(first, last, _one_hour())).alias("window_start"))
     return grid.join(summaries.select("document_id", "window_start", "visits"), ["document_id", "window_start"], "left").select(
         "document_id", "window_start", F.coalesce("visits", F.lit(0)).cast("long").alias("visits")
     )

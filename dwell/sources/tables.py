@@ -45,14 +45,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the session's default parallelism.
+
+    A table stored as a few large row groups scans in a few tasks, and
+    everything before the first shuffle (JSON decoding above all) would run
+    in those tasks alone.  Such a scan is dealt round-robin over the
+    cluster's cores; a scan that already has enough splits (any large input)
+    is left alone, so big inputs are never reshuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_log_table(spark: SparkSession, root: str, name: str = LOG_TABLE) -> DataFrame:
     """A received-lines table: line_id, file_name, line_no, received_at, value."""
-    return spark.read.schema(LOG_LINES_SCHEMA).parquet(table_path(root, name))
+    return spread(spark.read.schema(LOG_LINES_SCHEMA).parquet(table_path(root, name)))
 
 
 def read_typed_feed(spark: SparkSession, root: str, name: str = FEED_TABLE) -> DataFrame:
     """The typed message feed with its declared schema."""
-    return spark.read.schema(TYPED_FEED_SCHEMA).parquet(table_path(root, name))
+    return spread(spark.read.schema(TYPED_FEED_SCHEMA).parquet(table_path(root, name)))
 
 
 def read_summary_store(spark: SparkSession, root: str, name: str = STORE_TABLE) -> DataFrame:
