@@ -107,9 +107,11 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ``invalid_field:<name>``.  Message columns are null on rejected lines.
 
     Each field is parsed once, into its own column, and the reason is
-    derived from those columns.  The result passes through a one-row
-    ``inline`` so that a later filter on ``reason`` cannot be pushed below
-    the parse, which would make Catalyst evaluate the parse twice.
+    derived from those columns.  The decoded fields leave through a one-row
+    ``inline`` (a generator), so that a later filter on ``reason`` cannot be
+    pushed below the parse, which would make Catalyst evaluate the parse
+    twice; the input columns pass beside the generator, so unused ones are
+    still pruned from the scan.
     """
     value = F.col(value_col)
     env = F.col("_env")
@@ -182,10 +184,10 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     step = step.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     out = step.select(
+        *lines.columns,
         F.inline(
             F.array(
                 F.struct(
-                    *lines.columns,
                     F.when(ok, F.col("_mtype")).alias("message_type"),
                     F.when(ok, F.lower("_id")).alias("visit_id"),
                     F.when(ok, F.lower("_user")).alias("user_id"),

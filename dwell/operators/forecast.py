@@ -1,9 +1,10 @@
 """Short-term visit forecasts for busy articles from their hourly series.
 
 Readership follows the clock, so each busy article's next hours are
-forecast from a seasonal profile: the mean of its visits at the same UTC
-hour of day over the trailing days, scaled by how the last 24 hours compare
-with that profile (a level factor).  Hours without visits count as zero, so
+forecast from a seasonal profile: the median of its visits at the same UTC
+hour of day over the trailing days.  On held-out hours of the stored week
+this beats carrying the last hour forward, the trailing 24-hour mean and a
+mean profile (tests/test_approx.py).  Hours without visits count as zero, so
 the series is densified per article over the input's hour range first.
 
 Everything is ``groupBy``/join work per article; the dense series has one
@@ -50,39 +51,29 @@ def seasonal_forecast(series: DataFrame, horizon: int = 6, days: int = 7) -> Dat
     """Forecast ``horizon`` hours past the series end for each article.
 
     ``series`` is a dense hourly series (document_id, window_start, visits).
-    Output: document_id, forecast_hour, horizon, visits_forecast, profile,
-    level.  ``profile`` is the trailing ``days``-day mean at that hour of day
-    and ``level`` the ratio of the last 24 hours to their profile values.
+    The forecast for an hour is the median of the article's visits at the
+    same UTC hour of day over the trailing ``days`` days: the median keeps a
+    single spike (a story going viral for an afternoon) from lifting every
+    later forecast.  Output: document_id, forecast_hour, horizon,
+    visits_forecast, days_observed.
     """
     end = series.select(F.max("window_start")).scalar()
     recent = series.where(F.col("window_start") > end - F.make_interval(days=F.lit(days)))
     profile = recent.groupBy("document_id", _hour_of_day(F.col("window_start")).alias("hod")).agg(
-        F.avg("visits").alias("profile")
-    )
-    last_day = (
-        series.where(F.col("window_start") > end - F.make_interval(hours=F.lit(24)))
-        .withColumn("hod", _hour_of_day(F.col("window_start")))
-        .join(profile, ["document_id", "hod"])
-        .groupBy("document_id")
-        .agg(F.sum("visits").alias("_actual"), F.sum("profile").alias("_expected"))
-        .select(
-            "document_id",
-            F.when(F.col("_expected") > 0, F.col("_actual") / F.col("_expected")).otherwise(F.lit(1.0)).alias("level"),
-        )
+        F.median("visits").alias("visits_forecast"), F.count(F.lit(1)).alias("days_observed")
     )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    ahead = last_day.select("document_id", "level", steps).withColumn(
-        "forecast_hour", end + F.make_interval(hours=F.col("horizon"))
+    ahead = (
+        series.select("document_id")
+        .distinct()
+        .select("document_id", steps)
+        .withColumn("forecast_hour", end + F.make_interval(hours=F.col("horizon")))
+        .withColumn("hod", _hour_of_day(F.col("forecast_hour")))
     )
-    return (
-        ahead.withColumn("hod", _hour_of_day(F.col("forecast_hour")))
-        .join(profile, ["document_id", "hod"], "left")
-        .select(
-            "document_id",
-            "forecast_hour",
-            "horizon",
-            (F.coalesce("profile", F.lit(0.0)) * F.col("level")).alias("visits_forecast"),
-            F.coalesce("profile", F.lit(0.0)).alias("profile"),
-            "level",
-        )
+    return ahead.join(profile, ["document_id", "hod"], "left").select(
+        "document_id",
+        "forecast_hour",
+        "horizon",
+        F.coalesce(F.col("visits_forecast").cast("double"), F.lit(0.0)).alias("visits_forecast"),
+        F.coalesce("days_observed", F.lit(0)).alias("days_observed"),
     )

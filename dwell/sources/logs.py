@@ -34,9 +34,8 @@ def _relative_name(path_col: Column, root: str) -> Column:
 def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
     """All lines of all files under ``root``: file_name, line_no, value."""
     raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=False, lineSep="\n")
         .select(
             "value",
             F.col("_metadata.file_path").alias("_path"),
@@ -71,9 +70,8 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
 def read_log_folder_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """Batch read that takes each file whole (same result as :func:`read_log_folder`)."""
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("_path"))
     )
     return split_file_lines(files, root)

@@ -71,7 +71,8 @@ def start_stream_summary(
     every micro-batch and its ``quarantine`` table receives rejected lines.
     An empty input leaves an empty summary table.
     """
-    store = SummaryStore(spark, store_dir).initialize()
+    arrival_type = "bigint" if arrival_index else "struct<file_name: string, line_no: int>"
+    store = SummaryStore(spark, store_dir, arrival_type=arrival_type).initialize()
     lines = stream_log_lines(spark, input_dir, arrival_index, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
