@@ -110,29 +110,50 @@ def session_partials(messages: DataFrame, arrival: str = "line_id") -> DataFrame
     )
 
 
-def merge_sessions(partials: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def merge_sessions(partials: DataFrame, gap_minutes: int = GAP_MINUTES, extra_keys: tuple = ()) -> DataFrame:
     """Merge partial sessions of each visit id whose spans lie within the gap.
 
     Input and output have :data:`PARTIAL_COLUMNS`; ``start`` and ``last`` are
     the smallest and largest event time of a session.  Two partials merge when
     one starts at most ``gap_minutes`` after the other's last event (exactly
     the gap still merges).  Merging is associative, so the input may mix raw
-    messages and previously merged sessions.
+    messages and previously merged sessions.  ``extra_keys`` (columns) split
+    the merge further, for a first level of :func:`build_sessions`.
     """
     span_secs = (
         (F.unix_micros("last") - F.unix_micros("start")).cast("decimal(20,0)") / F.lit(1_000_000)
     ).cast("decimal(20,6)")
     gap = F.make_interval(mins=F.lit(gap_minutes), secs=span_secs)
     return (
-        partials.groupBy("visit_id", F.session_window("start", gap))
+        partials.groupBy("visit_id", *extra_keys, F.session_window("start", gap))
         .agg(F.min("start").alias("start"), F.max("last").alias("last"), *session_aggregates())
         .select(*PARTIAL_COLUMNS)
     )
 
 
-def build_sessions(messages: DataFrame, arrival: str = "line_id", gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Sessions of typed messages, with :data:`PARTIAL_COLUMNS`."""
-    return merge_sessions(session_partials(messages, arrival), gap_minutes)
+# Width of the time buckets in which a visit's messages are first sessionized.
+SPLIT_HOURS = 6
+
+
+def build_sessions(
+    messages: DataFrame,
+    arrival: str = "line_id",
+    gap_minutes: int = GAP_MINUTES,
+    split_hours: int | None = SPLIT_HOURS,
+) -> DataFrame:
+    """Sessions of typed messages, with :data:`PARTIAL_COLUMNS`.
+
+    With ``split_hours``, messages are first sessionized per visit id *and*
+    time bucket of that many hours, then the partial sessions are merged per
+    visit id.  Merging is associative, so the result is the same; the first
+    level spreads a visit id with an outsized share of messages over many
+    tasks, and the second level only sees a few partial sessions per bucket.
+    """
+    partials = session_partials(messages, arrival)
+    if split_hours:
+        bucket = F.floor(F.unix_micros("start") / F.lit(split_hours * 3_600_000_000))
+        partials = merge_sessions(partials, gap_minutes, extra_keys=(bucket.alias("_bucket"),))
+    return merge_sessions(partials, gap_minutes)
 
 
 def session_end(gap_minutes: int = GAP_MINUTES) -> Column:
