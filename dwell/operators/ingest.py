@@ -125,3 +125,35 @@ def out_of_range_metrics(updates: DataFrame) -> DataFrame:
     return updates.select("line_id", "visit_id", "engaged_seconds", "completion", issue.alias("issue")).where(
         F.col("issue").isNotNull()
     )
+
+
+def collector_quiet_hours(lines: DataFrame, fraction: float = 0.25) -> DataFrame:
+    """Receive hours in which a collector delivered far fewer lines than usual.
+
+    A collector is the first path component of ``file_name``.  Every
+    collector gets every UTC hour of the input's receive span (hours without
+    a line count 0; the grid is one row per collector and hour, bounded by
+    time, not by lines).  An hour is quiet for a collector when its line
+    count is below ``fraction`` of the median count of all collectors in that
+    hour.  Comparing peers in the same hour cancels the daily cycle of
+    traffic, and still catches a collector that went down while it trickles a
+    few late lines.  Columns: collector, received_hour, lines, typical_lines.
+    """
+    collector = F.substring_index(F.col("file_name"), "/", 1)
+    delivered = lines.groupBy(collector.alias("collector"), hour_floor(F.col("received_at")).alias("received_hour")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    first = delivered.select(F.min("received_hour")).scalar()
+    last = delivered.select(F.max("received_hour")).scalar()
+    grid = (
+        delivered.select("collector")
+        .distinct()
+        .select("collector", F.explode(F.sequence(first, last, F.make_interval(hours=F.lit(1)))).alias("received_hour"))
+    )
+    hourly = grid.join(delivered, ["collector", "received_hour"], "left").select(
+        "collector", "received_hour", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
+    )
+    typical = hourly.groupBy("received_hour").agg(F.median("lines").alias("typical_lines"))
+    return hourly.join(typical, "received_hour").where(F.col("lines") < F.lit(fraction) * F.col("typical_lines")).select(
+        "collector", "received_hour", "lines", "typical_lines"
+    )

@@ -208,3 +208,28 @@ def document_totals(states: DataFrame) -> DataFrame:
         F.min(hour).alias("first_hour"),
         F.max(hour).alias("last_hour"),
     )
+
+
+# Bands of visit duration (latest update minus creation), lower bound in seconds, inclusive.
+DURATION_BANDS = (("0-1m", 0), ("1-10m", 60), ("10-60m", 600), ("1-6h", 3600), ("6h+", 21600))
+
+
+def visit_duration_distribution(sessions: DataFrame) -> DataFrame:
+    """Per article: visits by how long they lasted, from creation to the latest update.
+
+    Bands: ``no_update`` (no update reached the session), ``before_create``
+    (the latest update is stamped before the create), then the
+    :data:`DURATION_BANDS`.  Long bands show readers kept by the gap rule
+    across hours; a heavy ``before_create`` band points at client clocks.
+    """
+    fc, lu = F.col("first_create"), F.col("latest_update")
+    d = F.unix_micros(lu["updated_at"]) - F.unix_micros(fc["created_at"])
+    band = F.when(lu.isNull(), F.lit("no_update")).when(d < 0, F.lit("before_create"))
+    for (label, _), nxt in zip(DURATION_BANDS, DURATION_BANDS[1:] + (None,)):
+        band = band.otherwise(F.lit(label)) if nxt is None else band.when(d < F.lit(nxt[1] * 1_000_000), F.lit(label))
+    return (
+        sessions.where(fc.isNotNull())
+        .select(fc["document_id"].alias("document_id"), band.alias("band"))
+        .groupBy("document_id", "band")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )

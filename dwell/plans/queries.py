@@ -225,6 +225,14 @@ def forecast_document_visits(spark: SparkSession, root: str) -> DataFrame:
 # Ingest health --------------------------------------------------------------
 
 
+def collector_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.collector_quiet_hours(tables.read_log_table(spark, root))
+
+
+def visit_duration_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.visit_duration_distribution(log_pipeline(spark, root).sessions)
+
+
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.reject_reason_counts(log_pipeline(spark, root).rejected)
 

@@ -504,3 +504,31 @@ SELECT coalesce(s.document_id, c.document_id) AS document_id, coalesce(s.window_
   s.visits AS store_visits, c.visits AS computed_visits, c.visits - s.visits AS visits_delta
 FROM store s FULL OUTER JOIN summaries c ON s.document_id = c.document_id AND s.window_start = c.window_start
 """
+
+COLLECTOR_QUIET_HOURS = f"""
+WITH delivered AS (
+  SELECT split_part(file_name, '/', 1) AS collector,
+         epoch_us(received_at) - epoch_us(received_at) % 3600000000 AS hour_us, count(*) AS lines
+  FROM visit_lines GROUP BY ALL),
+bounds AS (SELECT min(hour_us) AS lo, max(hour_us) AS hi FROM delivered),
+grid AS (
+  SELECT c.collector, unnest(generate_series(b.lo, b.hi, 3600000000)) AS hour_us
+  FROM (SELECT DISTINCT collector FROM delivered) c, bounds b),
+hourly AS (
+  SELECT g.collector, g.hour_us, CAST(coalesce(d.lines, 0) AS BIGINT) AS lines
+  FROM grid g LEFT JOIN delivered d ON d.collector = g.collector AND d.hour_us = g.hour_us),
+typical AS (SELECT hour_us, median(lines) AS typical_lines FROM hourly GROUP BY hour_us)
+SELECT h.collector, {_ts('h.hour_us')} AS received_hour, h.lines, CAST(t.typical_lines AS DOUBLE) AS typical_lines
+FROM hourly h JOIN typical t USING (hour_us)
+WHERE h.lines < 0.25 * t.typical_lines
+"""
+VISIT_DURATION_DISTRIBUTION = _LOG + """
+, d AS (
+  SELECT fc.document_id, lu.visit_id IS NULL AS bare,
+         epoch_us(lu.updated_at) - epoch_us(fc.created_at) AS d_us
+  FROM fc LEFT JOIN lu ON fc.visit_id = lu.visit_id AND fc.sid = lu.sid)
+SELECT document_id, CASE WHEN bare THEN 'no_update' WHEN d_us < 0 THEN 'before_create'
+    WHEN d_us < 60000000 THEN '0-1m' WHEN d_us < 600000000 THEN '1-10m' WHEN d_us < 3600000000 THEN '10-60m'
+    WHEN d_us < 21600000000 THEN '1-6h' ELSE '6h+' END AS band, count(*) AS visits
+FROM d GROUP BY 1, 2
+"""

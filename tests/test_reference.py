@@ -58,6 +58,8 @@ PAIRS = {
     "dedupe_typed_feed": (queries.dedupe_typed_feed, ref.DEDUPE_TYPED_FEED),
     "typed_feed_job": (jobs.typed_feed_job, ref.TYPED_FEED_SUMMARIES),
     "combined_summary": (queries.combined_summary, ref.COMBINED_SUMMARIES),
+    "collector_quiet_hours": (queries.collector_quiet_hours, ref.COLLECTOR_QUIET_HOURS),
+    "visit_duration_distribution": (queries.visit_duration_distribution, ref.VISIT_DURATION_DISTRIBUTION),
 }
 
 
