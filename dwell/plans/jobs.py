@@ -7,14 +7,18 @@ already-typed message feed.
 
 Each job parses its input once: every line is decoded and written to a
 staging table partitioned by whether it was accepted, so the quarantine and
-the summaries both come from that single pass.  Outputs are overwritten, so
-running a job twice on the same input gives the same tables.
+the summaries both come from that single pass.  Each run writes into a
+fresh ``run-<id>`` folder under the output folder and never removes
+anything there, so running a job twice on the same input gives two
+identical sets of tables.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +37,16 @@ LINES = "lines"
 
 
 def _stage(df: DataFrame, path: str, partition: str) -> DataFrame:
-    df.write.mode("overwrite").partitionBy(partition).parquet(path)
+    df.write.partitionBy(partition).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_run_dir(output_dir: str) -> str:
+    """A fresh folder for one run: ``<output_dir>/run-<UTC time>-<random>``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    return f"{output_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def read_log_input(spark: SparkSession, input_dir: str, arrival_index: str | None = None) -> DataFrame:
     """Lines of a log folder, with an arrival order for tie-breaks.
 
@@ -59,43 +69,41 @@ def run_hourly_summary_job(
 ) -> dict[str, str]:
     """Log folder in; summaries, quarantine and summary text lines out.
 
-    Writes ``<output_dir>/summaries`` (Parquet), ``<output_dir>/quarantine``
-    (Parquet: file_name, line_no, line_id, value, reason) and
-    ``<output_dir>/lines`` (text).  Returns the three paths.
+    Writes ``summaries`` (Parquet), ``quarantine`` (Parquet: file_name,
+    line_no, line_id, value, reason) and ``lines`` (text) into a fresh run
+    folder under ``output_dir``.  Returns the three paths.
     """
-    out = output_dir.rstrip("/")
     lines = read_log_input(spark, input_dir, arrival_index)
+    out = new_run_dir(output_dir)
     decoded = _stage(
         dec.decode_lines(lines).withColumn("_accepted", F.col("reason").isNull()),
         f"{out}/_staging/decoded",
         "_accepted",
     )
     keep = [c for c in lines.columns if c != "value"]
-    decoded.where(~F.col("_accepted")).select(*keep, "value", "reason").write.mode("overwrite").parquet(
-        f"{out}/{QUARANTINE}"
-    )
+    decoded.where(~F.col("_accepted")).select(*keep, "value", "reason").write.parquet(f"{out}/{QUARANTINE}")
     messages = decoded.where(F.col("_accepted")).select("line_id", *dec.MESSAGE_COLUMNS)
     states = VisitPipeline(messages=messages).states
     totals_path = f"{out}/_staging/totals"
-    summ.hourly_totals(states).write.mode("overwrite").parquet(totals_path)
+    summ.hourly_totals(states).write.parquet(totals_path)
     totals = spark.read.parquet(totals_path)
     totals.select(*summ.SUMMARY_COLUMNS[:5], (F.col("engaged_seconds") / F.lit(3600.0)).alias("engaged_hours"),
-                  "completion").write.mode("overwrite").parquet(f"{out}/{SUMMARIES}")
-    summ.summary_lines(totals).write.mode("overwrite").text(f"{out}/{LINES}")
+                  "completion").write.parquet(f"{out}/{SUMMARIES}")
+    summ.summary_lines(totals).write.text(f"{out}/{LINES}")
     return {k: f"{out}/{k}" for k in (SUMMARIES, QUARANTINE, LINES)}
 
 
 def run_typed_feed_job(spark: SparkSession, feed: DataFrame, output_dir: str) -> dict[str, str]:
-    """Typed feed in; quarantine of invalid rows and hourly summaries out."""
-    out = output_dir.rstrip("/")
+    """Typed feed in; quarantine of invalid rows and hourly summaries out (in a fresh run folder)."""
+    out = new_run_dir(output_dir)
     checked = _stage(
         typed_feed.with_feed_reason(feed).withColumn("_valid", F.col("reason").isNull()),
         f"{out}/_staging/checked",
         "_valid",
     )
-    checked.where(~F.col("_valid")).drop("_valid").write.mode("overwrite").parquet(f"{out}/{QUARANTINE}")
+    checked.where(~F.col("_valid")).drop("_valid").write.parquet(f"{out}/{QUARANTINE}")
     messages = typed_feed.feed_messages(checked.where(F.col("_valid")).drop("_valid", "reason"))
-    VisitPipeline(messages=messages, arrival="seq").summaries.write.mode("overwrite").parquet(f"{out}/{SUMMARIES}")
+    VisitPipeline(messages=messages, arrival="seq").summaries.write.parquet(f"{out}/{SUMMARIES}")
     return {k: f"{out}/{k}" for k in (SUMMARIES, QUARANTINE)}
 
 
@@ -110,7 +118,7 @@ def typed_feed_job(spark: SparkSession, root: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Hourly article summaries from a folder of visit logs.")
     parser.add_argument("input", help="folder of log files (read recursively)")
-    parser.add_argument("output", help="folder for summaries/, quarantine/ and lines/")
+    parser.add_argument("output", help="folder that receives one run-<id>/ folder per run")
     parser.add_argument("--arrival-index", help="table of file_name, line_no, line_id giving arrival order")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("dwell-hourly-summaries").getOrCreate()
