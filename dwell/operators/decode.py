@@ -8,14 +8,14 @@ always equal the input.
 
 The parse uses a fixed, declared schema (no inference) whose leaves are all
 strings: Spark then hands numbers over as their JSON text, which lets the
-validity rules below be written as ordinary column expressions.  Three JSON
-scans run per line, all JVM-side: the typed parse, plus two cheap
-``json_array_length`` scans of the line wrapped as ``[line]`` and
-``[line,0]``.  A line is one JSON value exactly when the first array has one
-element and the second has two; that rejects trailing text and concatenated
-values, which ``from_json`` alone silently ignores.  A second, looser parse
-runs only on the rare lines the typed parse flags, to tell a syntax error
-from a ``visit`` that is not an object.
+validity rules below be written as ordinary column expressions.  Two JSON
+scans run per line, both JVM-side.  The typed parse reads the line wrapped
+as ``[line]`` into an array of envelopes, and a cheap ``json_array_length``
+counts the elements of ``[line,0]``.  The line is one JSON value exactly
+when the first gives one element and the second two: trailing text or a
+second value breaks one of them, though ``from_json`` on the bare line
+would silently ignore both.  An array root also keeps the other fields when
+``visit`` has the wrong type (it comes back null, as for a missing visit).
 """
 
 from __future__ import annotations
@@ -49,16 +49,6 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-# Same envelope with ``visit`` as text: parses whenever the line is
-# syntactically valid, whatever the type of ``visit``.
-_LOOSE_SCHEMA = T.StructType(
-    [
-        T.StructField("messageType", T.StringType()),
-        T.StructField("visit", T.StringType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
-
 # Strict JSON: no single quotes, NaN, comments, unquoted names or leading zeros.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -84,10 +74,15 @@ MESSAGE_COLUMNS = (
 )
 
 
-def _is_single_value(value: Column) -> Column:
-    one = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+# The typed parse reads ``[line]``: an array whose only element is the envelope.
+_WRAPPED_SCHEMA = T.ArrayType(T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name != _CORRUPT]))
+
+# JSON white space, then the opening brace of an object.
+_OBJECT_START = r"^[ \t\r\n]*\{"
+
+
+def _wrapped(value: Column, tail: str) -> Column:
+    return F.concat(F.lit("["), value, F.lit(tail))
 
 
 def first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -114,21 +109,19 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     still pruned from the scan.
     """
     value = F.col(value_col)
-    env = F.col("_env")
-    lo = F.col("_loose")
-    step = lines.withColumn("_env", F.from_json(value, ENVELOPE_SCHEMA, JSON_OPTIONS))
-    clean = env.isNotNull() & env[_CORRUPT].isNull()
-    step = step.withColumn("_clean", clean).withColumn(
-        "_loose", F.when(~F.col("_clean"), F.from_json(value, _LOOSE_SCHEMA, JSON_OPTIONS))
-    )
-    parsed_ok = F.col("_clean") | (lo.isNotNull() & lo[_CORRUPT].isNull())
+    opts = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    step = lines.withColumn("_arr", F.from_json(_wrapped(value, "]"), _WRAPPED_SCHEMA, opts))
+    arr = F.col("_arr")
+    env = F.get(arr, 0)
     v = env["visit"]
-    mtype = F.when(F.col("_clean"), env["messageType"]).otherwise(lo["messageType"])
+    # One element in [line] and two in [line,0]: exactly one JSON value.
+    single = (F.size(arr) == 1) & (F.json_array_length(_wrapped(value, ",0]")) == 2)
+    well_formed = F.coalesce(arr.isNotNull() & single & value.rlike(_OBJECT_START), F.lit(False))
     step = step.select(
         *lines.columns,
-        F.when(parsed_ok, _is_single_value(value)).otherwise(F.lit(False)).alias("_well_formed"),
-        mtype.alias("_mtype"),
-        (F.col("_clean") & v.isNotNull()).alias("_visit_ok"),
+        well_formed.alias("_well_formed"),
+        env["messageType"].alias("_mtype"),
+        v.isNotNull().alias("_visit_ok"),
         v["id"].alias("_id"),
         v["userId"].alias("_user"),
         v["documentId"].alias("_doc"),

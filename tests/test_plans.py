@@ -17,15 +17,15 @@ def plan_of(df) -> str:
 def test_summaries_plan_has_no_python_and_few_shuffles(spark):
     plan = plan_of(queries.document_summaries(spark, ROOT))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert plan.count("from_json") == 2  # the typed parse and the guarded loose parse
-    assert plan.count("lengthOfJsonArray") == 2
+    assert plan.count("from_json") == 1
+    assert plan.count("lengthOfJsonArray") == 1
     assert "MergingSessions" in plan
     assert plan.count("Exchange hashpartitioning") <= 4
 
 
 def test_decode_filter_stays_above_the_parse(spark):
     plan = plan_of(queries.decode_messages(spark, ROOT))
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json") == 1
     assert "Generate inline" in plan
 
 
