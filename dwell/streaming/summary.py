@@ -154,9 +154,6 @@ def closed_visit_states(messages: DataFrame, lateness: str = "2 hours", gap_minu
     return ses.visit_states(closed.select(*ses.PARTIAL_COLUMNS))
 
 
-HOURLY_SKETCH_COLUMNS = ("document_id", "window_start", "visits", "engaged_seconds", "completion", "readers")
-
-
 def fold_hourly(states: DataFrame, lg_k: int = 14) -> DataFrame:
     """Additive hourly rows of visit states: counts, sums and a reader sketch."""
     return states.groupBy("document_id", hour_floor(F.col("created_at")).alias("window_start")).agg(
