@@ -233,3 +233,29 @@ def visit_duration_distribution(sessions: DataFrame) -> DataFrame:
         .groupBy("document_id", "band")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
+
+
+def uniques_without_heavy_readers(states: DataFrame, min_visits: int = 20) -> DataFrame:
+    """Per article-hour: distinct readers with and without heavy readers.
+
+    A heavy reader is a reader with at least ``min_visits`` visits in one
+    creation hour (see :func:`heavy_readers`); its visits in that hour are
+    marked and left out of ``adjusted_uniques``.  Columns: document_id,
+    window_start, visits, uniques, heavy_visits, adjusted_uniques.
+    """
+    hour = hour_floor(F.col("created_at"))
+    rows = states.select("document_id", F.lower("user_id").alias("user_id"), hour.alias("window_start"))
+    heavy = (
+        rows.groupBy("user_id", "window_start")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_visits)
+        .select("user_id", "window_start", F.lit(True).alias("_heavy"))
+    )
+    marked = rows.join(heavy, ["user_id", "window_start"], "left")
+    light = F.col("_heavy").isNull()
+    return marked.groupBy("document_id", "window_start").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("user_id").alias("uniques"),
+        F.count(F.when(~light, 1)).alias("heavy_visits"),
+        F.count_distinct(F.when(light, F.col("user_id"))).alias("adjusted_uniques"),
+    )

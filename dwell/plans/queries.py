@@ -186,6 +186,10 @@ def heavy_readers(spark: SparkSession, root: str) -> DataFrame:
     return reports.heavy_readers(log_pipeline(spark, root).states)
 
 
+def uniques_without_heavy_readers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.uniques_without_heavy_readers(log_pipeline(spark, root).states)
+
+
 def site_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.site_hourly_totals(log_pipeline(spark, root).states)
 

@@ -532,3 +532,13 @@ SELECT document_id, CASE WHEN bare THEN 'no_update' WHEN d_us < 0 THEN 'before_c
     WHEN d_us < 21600000000 THEN '1-6h' ELSE '6h+' END AS band, count(*) AS visits
 FROM d GROUP BY 1, 2
 """
+
+UNIQUES_WITHOUT_HEAVY_READERS = _LOG + f"""
+, rows AS (SELECT document_id, lower(user_id) AS user_id, hour_us FROM hours),
+heavy AS (SELECT user_id, hour_us FROM rows GROUP BY user_id, hour_us HAVING count(*) >= 20)
+SELECT r.document_id, {_ts('r.hour_us')} AS window_start, count(*) AS visits, count(DISTINCT r.user_id) AS uniques,
+  count(*) FILTER (WHERE h.user_id IS NOT NULL) AS heavy_visits,
+  count(DISTINCT r.user_id) FILTER (WHERE h.user_id IS NULL) AS adjusted_uniques
+FROM rows r LEFT JOIN heavy h ON r.user_id = h.user_id AND r.hour_us = h.hour_us
+GROUP BY r.document_id, r.hour_us
+"""

@@ -59,6 +59,7 @@ PAIRS = {
     "typed_feed_job": (jobs.typed_feed_job, ref.TYPED_FEED_SUMMARIES),
     "combined_summary": (queries.combined_summary, ref.COMBINED_SUMMARIES),
     "collector_quiet_hours": (queries.collector_quiet_hours, ref.COLLECTOR_QUIET_HOURS),
+    "uniques_without_heavy_readers": (queries.uniques_without_heavy_readers, ref.UNIQUES_WITHOUT_HEAVY_READERS),
     "visit_duration_distribution": (queries.visit_duration_distribution, ref.VISIT_DURATION_DISTRIBUTION),
 }
 
