@@ -75,8 +75,11 @@ def run_hourly_summary_job(
     """
     lines = read_log_input(spark, input_dir, arrival_index)
     out = new_run_dir(output_dir)
+    # One decode pass; the raw text is kept only for rejected lines.
     decoded = _stage(
-        dec.decode_lines(lines).withColumn("_accepted", F.col("reason").isNull()),
+        dec.decode_lines(lines)
+        .withColumn("_accepted", F.col("reason").isNull())
+        .withColumn("value", F.when(~F.col("_accepted"), F.col("value"))),
         f"{out}/_staging/decoded",
         "_accepted",
     )
