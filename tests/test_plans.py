@@ -58,3 +58,19 @@ def test_timezone_does_not_change_results(spark):
     lines_u = sorted(r.line for r in queries.summary_lines(spark, ROOT).collect())
     assert before == after
     assert lines_k == lines_u
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES
+
+
+def test_no_query_plans_a_cross_join_or_python(spark):
+    names = [
+        n for n in dir(queries)
+        if not n.startswith("_") and callable(getattr(queries, n)) and getattr(queries, n).__module__ == queries.__name__
+        and n not in ("log_pipeline", "feed_pipeline", "summary_lines")
+    ]
+    assert len(names) > 40
+    for name in names:
+        plan = plan_of(getattr(queries, name)(spark, ROOT))
+        found = [node for node in FORBIDDEN if node in plan]
+        assert not found, (name, found)
