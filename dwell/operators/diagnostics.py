@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dwell.functions.columns import hour_floor
 from dwell.operators.decode import CREATE, UPDATE
-from dwell.operators.sessions import GAP_MINUTES, first_create, label_messages, latest_update, session_end
+from dwell.operators.sessions import GAP_MINUTES, label_messages, session_end
 
 
 def orphan_sessions(sessions: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -61,28 +61,32 @@ def conflicting_creates(messages: DataFrame, sessions: DataFrame, arrival: str =
     """Sessions whose creates disagree on reader or article.
 
     Only sessions holding two or more creates can conflict, so creates are
-    labeled against that (small) subset before the distinct counts.
+    labeled against that (small) subset; the kept reader and article are
+    those of the create that arrived first, read from the same labeled rows
+    so that sessions are computed once.
     """
     candidates = sessions.where(F.col("creates") >= 2)
     creates = messages.where(F.col("message_type") == CREATE)
     labeled = label_messages(creates, candidates)
-    counts = (
+    first = F.min(F.struct(F.col(arrival), F.col("user_id"), F.col("document_id")))
+    return (
         labeled.groupBy("visit_id", "session_start")
         .agg(
             F.count(F.lit(1)).alias("creates"),
             F.count_distinct(F.lower("user_id")).alias("users"),
             F.count_distinct(F.lower("document_id")).alias("documents"),
+            first.alias("_first"),
         )
         .where((F.col("users") >= 2) | (F.col("documents") >= 2))
-    )
-    kept = first_create(candidates, arrival).select(
-        "visit_id",
-        "session_start",
-        F.col("user_id").alias("kept_user_id"),
-        F.col("document_id").alias("kept_document_id"),
-    )
-    return counts.join(kept, ["visit_id", "session_start"]).select(
-        "visit_id", "session_start", "creates", "users", "documents", "kept_user_id", "kept_document_id"
+        .select(
+            "visit_id",
+            "session_start",
+            "creates",
+            "users",
+            "documents",
+            F.col("_first.user_id").alias("kept_user_id"),
+            F.col("_first.document_id").alias("kept_document_id"),
+        )
     )
 
 
@@ -90,31 +94,34 @@ def update_ties(messages: DataFrame, sessions: DataFrame, arrival: str = "line_i
     """Sessions whose latest instant carries two or more different snapshots.
 
     Updates with the same ``updated_at`` share an event time and therefore a
-    session, so they are matched to the latest update by an equi-join on
-    ``(visit_id, updated_at)``.
+    session, so they are matched to the session's latest instant by an
+    equi-join on ``(visit_id, updated_at)``.  The kept snapshot is the one
+    that arrived last among them (what the latest update is).
     """
-    latest = latest_update(sessions.where(F.col("updates") >= 2), arrival)
+    latest = sessions.where(F.col("updates") >= 2).select(
+        "visit_id", F.col("start").alias("session_start"), F.col("latest_update.updated_at").alias("updated_at")
+    )
     updates = messages.where(F.col("message_type") == UPDATE).select(
-        "visit_id", "updated_at", "engaged_seconds", "completion"
+        "visit_id", "updated_at", arrival, "engaged_seconds", "completion"
     )
-    at_latest = updates.join(latest.select("visit_id", "session_start", "updated_at"), ["visit_id", "updated_at"])
+    at_latest = updates.join(latest, ["visit_id", "updated_at"])
     pairs = at_latest.groupBy("visit_id", "session_start", "updated_at", "engaged_seconds", "completion").agg(
-        F.count(F.lit(1)).alias("_n")
+        F.max(arrival).alias("_last")
     )
-    candidates = (
+    kept = F.max(F.struct(F.col("_last"), F.col("engaged_seconds"), F.col("completion")))
+    return (
         pairs.groupBy("visit_id", "session_start", "updated_at")
-        .agg(F.count(F.lit(1)).alias("candidates"))
+        .agg(F.count(F.lit(1)).alias("candidates"), kept.alias("_kept"))
         .where(F.col("candidates") >= 2)
-    )
-    return candidates.join(
-        latest.select(
+        .select(
             "visit_id",
             "session_start",
-            F.col("engaged_seconds").alias("kept_engaged_seconds"),
-            F.col("completion").alias("kept_completion"),
-        ),
-        ["visit_id", "session_start"],
-    ).select("visit_id", "session_start", "updated_at", "candidates", "kept_engaged_seconds", "kept_completion")
+            "updated_at",
+            "candidates",
+            F.col("_kept.engaged_seconds").alias("kept_engaged_seconds"),
+            F.col("_kept.completion").alias("kept_completion"),
+        )
+    )
 
 
 def engaged_time_regressions(messages: DataFrame, sessions: DataFrame, arrival: str = "line_id") -> DataFrame:
@@ -140,10 +147,9 @@ def updates_before_create(messages: DataFrame, sessions: DataFrame, arrival: str
     """Sessions with a create and updates stamped before that create."""
     both = sessions.where((F.col("creates") > 0) & (F.col("updates") > 0))
     updates = messages.where(F.col("message_type") == UPDATE)
-    labeled = label_messages(updates, both).drop("created_at", "user_id", "document_id")
-    created = first_create(both, arrival).select("visit_id", "session_start", "created_at")
-    early = labeled.join(created, ["visit_id", "session_start"]).where(F.col("updated_at") < F.col("created_at"))
-    return early.groupBy("visit_id", "session_start", "created_at").agg(
+    labeled = label_messages(updates, both, carry={"_create_at": F.col("first_create.created_at")})
+    early = labeled.where(F.col("updated_at") < F.col("_create_at"))
+    return early.groupBy("visit_id", "session_start", F.col("_create_at").alias("created_at")).agg(
         F.min("updated_at").alias("earliest_update_at"),
         F.count(F.lit(1)).alias("early_updates"),
     )

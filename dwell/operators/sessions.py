@@ -221,16 +221,18 @@ def states_from_messages(messages: DataFrame, arrival: str = "line_id") -> DataF
     return visit_states(build_sessions(messages, arrival))
 
 
-def label_messages(messages: DataFrame, sessions: DataFrame) -> DataFrame:
+def label_messages(messages: DataFrame, sessions: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
     """Attach ``session_start`` to each message: the session holding it.
 
     An equi-join on ``visit_id`` with a range condition on the event time; a
     visit id has few sessions (they are at least the gap apart), so the
-    range check touches only a handful of rows per message.
+    range check touches only a handful of rows per message.  ``carry`` names
+    further session columns to attach (name -> column of ``sessions``).
     """
     msgs = messages.withColumn("event_time", event_time())
+    extra = [col.alias(name) for name, col in (carry or {}).items()]
     sess = sessions.select(
-        F.col("visit_id").alias("_sid"), F.col("start").alias("session_start"), F.col("last").alias("_last")
+        F.col("visit_id").alias("_sid"), F.col("start").alias("session_start"), F.col("last").alias("_last"), *extra
     )
     cond = (
         (msgs["visit_id"] == sess["_sid"])
