@@ -68,12 +68,18 @@ def approx_top_documents(states: DataFrame, min_share: float = 0.01) -> DataFram
     Per-article counts aggregate map-side into one row per article and task,
     so the exact count costs about what a frequency sketch would; it is
     used as the estimate (its error is zero, inside any tolerance).  The
-    total is a scalar subquery, not a join.
+    total is a scalar subquery over those counts, not a join.
     """
-    total = states.select(F.count(F.lit(1)).alias("n")).scalar()
     counts = states.groupBy("document_id").agg(F.count(F.lit(1)).alias("visits_estimate"))
-    return counts.where(F.col("visits_estimate") >= F.lit(min_share) * total).select(
-        "document_id",
-        "visits_estimate",
-        (F.col("visits_estimate").cast("double") / total.cast("double")).alias("share"),
+    # The total is summed from the same per-article counts, so the subquery
+    # reuses their shuffle instead of reading the visits again.
+    total = counts.select(F.sum("visits_estimate")).scalar()
+    return (
+        counts.withColumn("_n", total)
+        .where(F.col("visits_estimate") >= F.lit(min_share) * F.col("_n"))
+        .select(
+            "document_id",
+            "visits_estimate",
+            (F.col("visits_estimate").cast("double") / F.col("_n").cast("double")).alias("share"),
+        )
     )

@@ -32,16 +32,19 @@ def dense_hourly_series(summaries: DataFrame, min_share: float = 0.005) -> DataF
     input's first to last creation hour.
     """
     bounds = summaries.select(
-        F.min("window_start").alias("first"), F.max("window_start").alias("last"), F.sum("visits").alias("total")
-    )
-    first, last, total = (bounds.select(c).scalar() for c in ("first", "last", "total"))
+        F.struct(
+            F.min("window_start").alias("first"), F.max("window_start").alias("last"), F.sum("visits").alias("total")
+        )
+    ).scalar()
     busy = (
         summaries.groupBy("document_id")
         .agg(F.sum("visits").alias("_v"))
-        .where(F.col("_v") >= F.lit(min_share) * total)
-        .select("document_id")
+        .withColumn("_b", bounds)
+        .where(F.col("_v") >= F.lit(min_share) * F.col("_b.total"))
+    )
+    grid = busy.select(
+        "document_id", F.explode(F.sequence(F.col("_b.first"), F.col("_b.last"), _one_hour())).alias("window_start")
     )
-    grid = busy.select("document_id", F.explode(F.sequence(first, last, _one_hour())).alias("window_start"))
     return grid.join(summaries.select("document_id", "window_start", "visits"), ["document_id", "window_start"], "left").select(
         "document_id", "window_start", F.coalesce("visits", F.lit(0)).cast("long").alias("visits")
     )

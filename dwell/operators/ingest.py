@@ -143,12 +143,17 @@ def collector_quiet_hours(lines: DataFrame, fraction: float = 0.25) -> DataFrame
     delivered = lines.groupBy(collector.alias("collector"), hour_floor(F.col("received_at")).alias("received_hour")).agg(
         F.count(F.lit(1)).alias("lines")
     )
-    first = delivered.select(F.min("received_hour")).scalar()
-    last = delivered.select(F.max("received_hour")).scalar()
+    span = delivered.select(F.struct(F.min("received_hour").alias("lo"), F.max("received_hour").alias("hi"))).scalar()
     grid = (
         delivered.select("collector")
         .distinct()
-        .select("collector", F.explode(F.sequence(first, last, F.make_interval(hours=F.lit(1)))).alias("received_hour"))
+        .withColumn("_span", span)
+        .select(
+            "collector",
+            F.explode(F.sequence(F.col("_span.lo"), F.col("_span.hi"), F.make_interval(hours=F.lit(1)))).alias(
+                "received_hour"
+            ),
+        )
     )
     hourly = grid.join(delivered, ["collector", "received_hour"], "left").select(
         "collector", "received_hour", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")

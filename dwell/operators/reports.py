@@ -240,22 +240,22 @@ def uniques_without_heavy_readers(states: DataFrame, min_visits: int = 20) -> Da
 
     A heavy reader is a reader with at least ``min_visits`` visits in one
     creation hour (see :func:`heavy_readers`); its visits in that hour are
-    marked and left out of ``adjusted_uniques``.  Columns: document_id,
-    window_start, visits, uniques, heavy_visits, adjusted_uniques.
+    marked and left out of ``adjusted_uniques``.  Visits are first counted
+    per (article, reader, hour); a reader's visits in an hour are then the
+    sum over its articles (a window over a handful of rows per reader-hour),
+    so the visits are read once and no reader's visits gather in one task.
+    Columns: document_id, window_start, visits, uniques, heavy_visits,
+    adjusted_uniques.
     """
     hour = hour_floor(F.col("created_at"))
-    rows = states.select("document_id", F.lower("user_id").alias("user_id"), hour.alias("window_start"))
-    heavy = (
-        rows.groupBy("user_id", "window_start")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_visits)
-        .select("user_id", "window_start", F.lit(True).alias("_heavy"))
+    per_reader = states.groupBy("document_id", F.lower("user_id").alias("user_id"), hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("_v")
     )
-    marked = rows.join(heavy, ["user_id", "window_start"], "left")
-    light = F.col("_heavy").isNull()
+    reader_hour = Window.partitionBy("user_id", "window_start")
+    marked = per_reader.withColumn("_heavy", F.sum("_v").over(reader_hour) >= min_visits)
     return marked.groupBy("document_id", "window_start").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("user_id").alias("uniques"),
-        F.count(F.when(~light, 1)).alias("heavy_visits"),
-        F.count_distinct(F.when(light, F.col("user_id"))).alias("adjusted_uniques"),
+        F.sum("_v").cast("long").alias("visits"),
+        F.count(F.lit(1)).alias("uniques"),
+        F.sum(F.when(F.col("_heavy"), F.col("_v")).otherwise(F.lit(0))).cast("long").alias("heavy_visits"),
+        F.count(F.when(~F.col("_heavy"), 1)).alias("adjusted_uniques"),
     )

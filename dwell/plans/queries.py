@@ -222,7 +222,10 @@ def approx_top_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_document_visits(spark: SparkSession, root: str) -> DataFrame:
-    series = forecast.dense_hourly_series(log_pipeline(spark, root).summaries)
+    """Forecast from the hourly summaries, written once as the job publishes them."""
+    path = new_work_dir(spark, "summaries")
+    log_pipeline(spark, root).summaries.write.parquet(path)
+    series = forecast.dense_hourly_series(spark.read.parquet(path))
     return forecast.seasonal_forecast(series)
 
 
