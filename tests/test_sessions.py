@@ -146,3 +146,43 @@ def test_merging_stored_sessions_equals_one_pass(spark):
     merged = merge_sessions(halves)
     whole = merge_sessions(session_partials(msgs))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_hot_visit_split_gives_same_sessions(spark):
+    """One visit id with thousands of messages over many hours: the bucketed first level changes nothing."""
+    from pyspark.sql import functions as F
+
+    from dwell.operators.sessions import build_sessions
+
+    # Made up for the test: one hot visit with an update every 3 minutes for 20 hours,
+    # a 2-hour silence, then more updates, plus creates scattered in between.
+    n = 6000
+    base = spark.range(n).select(
+        F.col("id").alias("line_id"),
+        F.lit("VisitUpdate").alias("message_type"),
+        F.lit(uuid_of("v1")).alias("visit_id"),
+        F.lit(None).cast("string").alias("user_id"),
+        F.lit(None).cast("string").alias("document_id"),
+        F.lit(None).cast("timestamp").alias("created_at"),
+        (F.col("id") % 997).cast("int").alias("engaged_seconds"),
+        ((F.col("id") % 7) / 5.0).alias("completion"),
+        F.timestamp_seconds(
+            F.lit(1772445600) + F.col("id") * 12 + F.when(F.col("id") >= 4000, F.lit(7200)).otherwise(F.lit(0))
+        ).alias("updated_at"),
+    )
+    creates = spark.range(0, n, 500).select(
+        (F.col("id") + n).alias("line_id"),
+        F.lit("VisitCreate").alias("message_type"),
+        F.lit(uuid_of("v1")).alias("visit_id"),
+        F.lit(uuid_of("u1")).alias("user_id"),
+        F.lit(uuid_of("d1")).alias("document_id"),
+        F.timestamp_seconds(F.lit(1772445600) + F.col("id") * 12).alias("created_at"),
+        F.lit(None).cast("int").alias("engaged_seconds"),
+        F.lit(None).cast("double").alias("completion"),
+        F.lit(None).cast("timestamp").alias("updated_at"),
+    )
+    msgs = base.unionByName(creates).repartition(8)
+    one = sorted(map(tuple, build_sessions(msgs, split_hours=None).collect()))
+    split = sorted(map(tuple, build_sessions(msgs, split_hours=1).collect()))
+    assert one == split
+    assert len(one) >= 2
