@@ -47,6 +47,13 @@ def new_run_dir(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system Spark would read it with."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_log_input(spark: SparkSession, input_dir: str, arrival_index: str | None = None) -> DataFrame:
     """Lines of a log folder, with an arrival order for tie-breaks.
 
@@ -54,6 +61,8 @@ def read_log_input(spark: SparkSession, input_dir: str, arrival_index: str | Non
     written by the collectors) ties follow ``line_id``; without it they
     follow ``(file_name, line_no)``.
     """
+    if not _path_exists(spark, input_dir):
+        raise FileNotFoundError(f"input folder not found: {input_dir}")
     try:
         lines = read_log_folder(spark, input_dir)
     except AnalysisException as exc:
