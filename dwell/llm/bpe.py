@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -36,7 +36,7 @@ from dwell.llm.staging import read_table
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 #: Texts are handled so many characters at a time.
 SLICE_CHARS = 4_000_000
 
@@ -49,12 +49,13 @@ class BytePairEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
+            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.automaton.make_automaton()
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
         self.halves = lru_cache(None)(self._halves)
         self.shorter = lru_cache(None)(self._shorter)
         self.border_holds = lru_cache(1 << 20)(self._border_holds)
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge gives this one; None for a single byte."""
@@ -97,37 +98,39 @@ class BytePairEncoder:
         if (whole := self.ranks.get(word)) is not None:
             return [whole]
         longest = [0] * len(word)
-        for end, token in self.automaton.iter(word.decode("latin-1")):
-            longest[end + 1 - len(self.tokens[token])] = token
+        for end, (before, token) in self.automaton.iter(word.decode("latin-1")):
+            longest[end - before] = token
+        lengths, border_holds, length = self.lengths, self.border_holds, len(word)
         ids: list[int] = []
-        open_at = [True] * (len(word) + 1)
-        at, token = 0, longest[0]
-        while at < len(word):
+        failed: set[int] = set()
+        at, token, last = 0, longest[0], None
+        while True:
             while token is not None:
-                end = at + len(self.tokens[token])
-                if open_at[end] and (not ids or self.border_holds(ids[-1], token)):
+                end = at + lengths[token]
+                if (last is None or border_holds(last, token)) and end not in failed:
                     break
                 token = self.shorter(token)
             if token is None:
-                open_at[at] = False
+                failed.add(at)
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                at -= lengths[token]
+                last = ids[-1] if ids else None
             else:
                 ids.append(token)
-                at = end
-                token = longest[at] if at < len(word) else None
-        return ids
+                if end == length:
+                    return ids
+                at, last, token = end, token, longest[end]
 
-    def _new_word(self, word: str) -> tuple[int, ...]:
+    def _new_word(self, word: str) -> bytes:
         if len(self.words) >= REMEMBERED_WORDS:
             self.words.clear()
-        ids = self.words[word] = tuple(self.encode_word(word.encode()))
+        ids = self.words[word] = array("i", self.encode_word(word.encode())).tobytes()
         return ids
 
-    def encode(self, text: str) -> list[tuple[int, ...]]:
-        """The ids of a text, in one tuple for each piece of its split."""
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
         known, new = self.words.get, self._new_word
-        return [known(word) or new(word) for word in SPLIT.findall(text)]
+        return np.frombuffer(b"".join([known(word) or new(word) for word in SPLIT.findall(text)]), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -178,7 +181,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
                 flat: list[np.ndarray] = []
                 ends = [0]
                 for text in part["text"].to_pylist():
-                    ids = np.fromiter(chain.from_iterable(encode_one(text or "")), dtype=np.int32)
+                    ids = encode_one(text or "")
                     flat.append(ids)
                     ends.append(ends[-1] + len(ids))
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat)))

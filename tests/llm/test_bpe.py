@@ -7,7 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dwell.llm.bpe import SPLIT, encoder, decode_ids, encode_texts, read_ranks, token_digests
+from dwell.llm.bpe import SPLIT, decode_ids, encode_texts, encoder, read_ranks, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,7 @@ def usual():
 
 
 def ids_of(text):
-    return [i for word in encoder(read_ranks()).encode(text) for i in word]
+    return encoder(read_ranks()).encode(text).tolist()
 
 
 @settings(max_examples=400, deadline=None)
