@@ -45,8 +45,19 @@ def parse_instant(c: Column) -> Column:
 
 
 def parse_whole_int(c: Column) -> Column:
-    """Parse text holding a whole number within int range (25, 25.0, 2.5e1)."""
-    dec = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,18)"))
+    """Parse text holding a whole number within int range (25, 25.0, 2.5e1).
+
+    A decimal of 18 places would round smaller fractions away, so the digits are
+    compared before: without trailing zeros, none may stand right of the point.
+    """
+    number = F.when(c.rlike(NUMBER_PATTERN), c)
+    exponent = F.coalesce(F.nullif(F.regexp_extract(number, r"[eE]([+-]?\d+)$", 1), F.lit("")).try_cast("int"), F.lit(0))
+    mantissa = F.regexp_extract(number, r"^-?([\d.]+)", 1)
+    fraction = F.regexp_extract(mantissa, r"\.(\d*?)0*$", 1)
+    zeros = F.length(F.regexp_extract(mantissa, r"(0*)\.?0*$", 1))
+    is_zero = ~mantissa.rlike("[1-9]")
+    exact = is_zero | F.when(fraction != "", exponent >= F.length(fraction)).otherwise(exponent + zeros >= 0)
+    dec = F.when(exact, number.try_cast("decimal(38,18)"))
     whole = (dec == F.floor(dec)) & (dec >= F.lit(INT_MIN)) & (dec <= F.lit(INT_MAX))
     return F.when(whole, dec.cast("int"))
 

@@ -132,10 +132,10 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
     is_create = F.col("_mtype") == CREATE
     is_update = F.col("_mtype") == UPDATE
-    # JSON null for completion means NaN; only a missing key is an error.
-    completion_key_present = F.array_contains(
-        F.json_object_keys(F.get_json_object(value, "$.visit")), "completion"
-    )
+    # JSON null for completion means NaN; only a missing key is an error.  Of a
+    # repeated visit the last counts, as for the fields themselves.
+    last_visit = F.get(F.from_json(_wrapped(value, "]"), "array<struct<visit:string>>", opts), 0)["visit"]
+    completion_key_present = F.array_contains(F.json_object_keys(last_visit), "completion")
     step = step.select(
         *lines.columns,
         "_well_formed",

@@ -18,17 +18,22 @@ in the checkpoint.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _relative_name(path_col: Column, root: str) -> Column:
-    """The part of a file URI below ``root`` (scheme and slashes ignored)."""
-    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).strip("/")
-    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*\Q" + root_path + r"\E/(.*)$"
-    return F.regexp_extract(path_col, pattern, 1)
+def _relative_name(spark: SparkSession, path_col: Column, root: str) -> Column:
+    """A file's path below ``root``, or its own name if ``root`` is that file or a pattern.
+
+    The file system itself qualifies ``root``, so relative paths, ``./``, doubled
+    slashes and paths without their host compare with the full URIs of the files.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = store.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # The path column holds an encoded URI; only its path is compared.
+    full = F.regexp_replace(F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B"))), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(full.startswith(folder), F.substring(full, len(folder) + 1, 1 << 30)).otherwise(F.substring_index(full, "/", -1))
 
 
 def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +54,7 @@ def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return raw.join(blocks, ["_path", "_block"]).select(
-        _relative_name(F.col("_path"), root).alias("file_name"),
+        _relative_name(spark, F.col("_path"), root).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
         "value",
     )
@@ -62,7 +67,7 @@ def split_file_lines(files: DataFrame, root: str) -> DataFrame:
     # A final newline ends the last line; it does not start an empty one.
     parts = F.when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select(
-        _relative_name(F.col("_path"), root).alias("file_name"),
+        _relative_name(files.sparkSession, F.col("_path"), root).alias("file_name"),
         F.posexplode(parts).alias("_pos", "value"),
     ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
 

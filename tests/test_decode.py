@@ -19,9 +19,9 @@ UID = uuid_of("u1")
 DID = uuid_of("d1")
 
 GOOD_CREATE = {"messageType": "VisitCreate", "visit": {"id": VID, "userId": UID, "documentId": DID,
-                                                       "createdAt": "2015-05-18T23:55:49.254Z"}}
+                                                       "createdAt": "2026-03-04T07:12:31.508Z"}}
 GOOD_UPDATE = {"messageType": "VisitUpdate", "visit": {"id": VID, "engagedTime": 25, "completion": 0.4,
-                                                       "updatedAt": "2015-05-18T23:56:54.357Z"}}
+                                                       "updatedAt": "2026-03-04T07:40:02.017Z"}}
 
 
 def with_visit(base, **changes):
@@ -67,10 +67,10 @@ REJECTS = {
     with_visit(GOOD_CREATE, id=VID + "\n"): "invalid_field:id",
     with_visit(GOOD_CREATE, userId=...): "invalid_field:userId",
     with_visit(GOOD_CREATE, documentId=5): "invalid_field:documentId",
-    with_visit(GOOD_CREATE, createdAt="2015-05-18"): "invalid_field:createdAt",
-    with_visit(GOOD_CREATE, createdAt="2015-05-18T23:55:49.254"): "invalid_field:createdAt",
-    with_visit(GOOD_CREATE, createdAt="2015-02-30T23:55:49Z"): "invalid_field:createdAt",
-    with_visit(GOOD_CREATE, createdAt="2015-05-18T24:00:00Z"): "invalid_field:createdAt",
+    with_visit(GOOD_CREATE, createdAt="2026-03-04"): "invalid_field:createdAt",
+    with_visit(GOOD_CREATE, createdAt="2026-03-04T07:12:31.508"): "invalid_field:createdAt",
+    with_visit(GOOD_CREATE, createdAt="2026-02-30T07:12:31Z"): "invalid_field:createdAt",
+    with_visit(GOOD_CREATE, createdAt="2026-03-04T24:00:00Z"): "invalid_field:createdAt",
     with_visit(GOOD_UPDATE, engagedTime=25.5): "invalid_field:engagedTime",
     with_visit(GOOD_UPDATE, engagedTime=2147483648): "invalid_field:engagedTime",
     with_visit(GOOD_UPDATE, engagedTime="abc"): "invalid_field:engagedTime",
@@ -133,13 +133,21 @@ def test_accepts(decoded, value):
 
 def test_instants_keep_milliseconds_and_offsets(spark):
     values = [
-        with_visit(GOOD_CREATE, createdAt="2015-05-18T23:55:49.254Z"),
-        with_visit(GOOD_CREATE, createdAt="2015-05-19T01:55:49.254+02:00"),
-        with_visit(GOOD_CREATE, createdAt="2015-05-18T18:55:49.254123-05:00"),
+        with_visit(GOOD_CREATE, createdAt="2026-03-04T21:07:03.081Z"),
+        with_visit(GOOD_CREATE, createdAt="2026-03-05T02:37:03.081+05:30"),
+        with_visit(GOOD_CREATE, createdAt="2026-03-04T13:07:03.081442-08:00"),
     ]
     rows = decode_lines(lines_df(spark, values)).orderBy("line_id").collect()
     got = [r.created_at.isoformat() for r in rows]
-    assert got == ["2015-05-18T23:55:49.254000", "2015-05-18T23:55:49.254000", "2015-05-18T23:55:49.254123"]
+    assert got == ["2026-03-04T21:07:03.081000", "2026-03-04T21:07:03.081000", "2026-03-04T21:07:03.081442"]
+
+
+def test_the_last_of_a_repeated_visit_counts(spark):
+    without = with_visit(GOOD_UPDATE, completion=...)
+    null = with_visit(GOOD_UPDATE, completion=None)
+    twice = lambda first, second: first[:-1] + ", " + second[second.index('"visit"') :]
+    rows = decode_lines(lines_df(spark, [twice(null, without), twice(without, null)])).orderBy("line_id").collect()
+    assert [r.reason for r in rows] == ["invalid_field:completion", None]
 
 
 def test_accepted_plus_rejected_is_input(spark):

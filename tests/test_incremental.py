@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import diff_rows, duck_connection, duck_rows, spark_rows
-from conftest import data_dir
+from tables import data_dir
 
 from dwell.plans import incremental
 from dwell.plans import reference_sql as ref

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from builders import update
 from compare import spark_rows
-from conftest import data_dir
+from tables import data_dir
 from pyspark.sql import functions as F
 
 from dwell.plans.pipeline import VisitPipeline

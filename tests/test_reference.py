@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import diff_rows, duck_connection, duck_rows, spark_rows
-from conftest import data_dir
+from tables import data_dir
 
 from dwell.plans import jobs, queries
 from dwell.plans import reference_sql as ref

@@ -26,38 +26,32 @@ def d1(hour: str) -> tuple[str, str]:
     return (uuid_of("d1"), hour)
 
 
-def test_golden_log(spark):
-    # The three-article example: sessions, latest update and truncation together.
+def test_two_articles_over_two_hours(spark):
     values = [
-        create("v1", "2015-05-18T23:55:30.254Z", "u1", "d1"),
-        create("v2", "2015-05-18T23:55:40.254Z", "u2", "d1"),
-        create("v3", "2015-05-18T23:55:49.254Z", "u2", "d1"),
-        update("v3", "2015-05-18T23:56:54.357Z", 300, 0.2),
-        update("v3", "2015-05-19T00:50:55.357Z", 600, 0.4),
-        update("v3", "2015-05-19T00:51:54.357Z", 900, 1),
-        create("v4", "2015-05-19T00:55:49.254Z", "u3", "d1"),
-        create("v5", "2015-05-19T01:55:50.254Z", "u3", "d2"),
-        update("v5", "2015-05-19T01:55:51.254Z", 1800, 0.2),
+        # Read to the end of the hour, not quite to the end of the article.
+        create("v7", at("06:02:11"), "u4", "d5"),
+        update("v7", at("06:40:00"), 1260, 0.95),
+        # Created just before the hour: its updates come too late for the session.
+        create("v8", at("06:59:59.999"), "u4", "d5"),
+        update("v8", at("07:19:00"), 900, 3),
+        # Two updates, the later one counts, read twice over.
+        update("v9", at("07:45:00"), 1800, 2),
+        create("v9", at("07:00:00"), "u5", "d5"),
+        update("v9", at("07:10:00"), 2400, 1),
+        # Carried past the hour by an update in between.
+        create("v10", at("07:30:00"), "u5", "d6"),
+        update("v10", at("07:50:00"), 600, 0.5),
+        update("v10", at("08:40:00"), 2700, 1.2),
     ]
-    rows = VisitPipeline(lines_df(spark, values)).summaries.collect()
-    got = sorted(
-        (r.document_id, r.window_start.isoformat(), r.window_end.isoformat(), r.visits, r.uniques, r.engaged_hours,
-         r.completion)
-        for r in rows
-    )
-    assert got == sorted(
-        [
-            (uuid_of("d1"), "2015-05-18T23:00:00", "2015-05-18T23:59:00", 3, 2, 0.25, 1),
-            (uuid_of("d1"), "2015-05-19T00:00:00", "2015-05-19T00:59:00", 1, 1, 0.0, 0),
-            (uuid_of("d2"), "2015-05-19T01:00:00", "2015-05-19T01:59:00", 1, 1, 0.5, 0),
-        ]
-    )
+    assert summary(spark, values) == {
+        (uuid_of("d5"), "06:00"): (2, 1, 0.35, 0),
+        (uuid_of("d5"), "07:00"): (1, 1, 0.5, 2),
+        (uuid_of("d6"), "07:00"): (1, 1, 0.75, 1),
+    }
 
 
-def test_orphan_update_gives_no_row(spark):
-    values = [update("v3", "2015-05-18T23:56:54.357Z", 300, 0.2), create("v4", "2015-05-19T00:55:49.254Z", "u3")]
-    got = summary(spark, values)
-    assert list(got.values()) == [(1, 1, 0.0, 0)]
+def test_updates_without_a_create_give_no_row(spark):
+    assert summary(spark, [update("v9", at("14:03:00"), 60, 1.5), update("v9", at("14:09:00"), 90, 2)]) == {}
 
 
 CASES = {
