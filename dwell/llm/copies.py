@@ -268,9 +268,13 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _groups(batches, "cell"):
             ids, sizes = cell["id"].to_numpy(), cell["n"].to_numpy()
-            near = list(near_sets(sizes, cell["sketch"].to_pylist(), rule))
-            if near:
-                yield _pairs(np.repeat([ids[g[0]] for g in near], [len(g) for g in near]), ids[np.concatenate(near)], ["hub", "id"])
+            # Neighbourhoods that overlap become one, so each set is told once for each cell.
+            joined = np.arange(len(ids))
+            for group in near_sets(sizes, cell["sketch"].to_pylist(), rule):
+                parts = np.unique(joined[group])
+                joined[np.isin(joined, parts)] = parts[0]
+            shared = np.bincount(joined)[joined] > 1
+            yield _pairs(ids[joined[shared]], ids[shared], ["hub", "id"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _groups(batches, "cell"):
