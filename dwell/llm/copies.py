@@ -1,9 +1,9 @@
 """Exact Jaccard join of documents on word n-grams, and the groups it forms.
 
 1. Documents with equal sets become one.
-2. A set's rarest n-grams go to an inverted index; two sets that overlap
-   enough share one of them.  N-grams that are common anywhere are kept out
-   of these prefixes as long as possible.
+2. A set's n-grams are dealt by hash into more parts than linked sets can
+   differ in n-grams, so one part at least is the same in both.  Whole parts go
+   to an inverted index; common n-grams alone bring no sets together.
 3. Sets that meet in an index list are compared by parity sketches, which
    never overstate how many n-grams two sets differ in, so a pair may be
    skipped for good.  Sets near one another stay together in a neighbourhood.
@@ -37,12 +37,12 @@ from dwell.llm.arrays import mix, text_slices, windows, words
 from dwell.llm.components import components
 from dwell.llm.staging import read_table, stage
 
-#: Common n-grams that are ordered by frequency; the order costs or saves time, never results.
-COMMON_GRAMS = 1 << 16
-#: A slice of texts reports the n-grams of at least so many of its documents.
-COMMON_IN_SLICE = 3
+#: Sets of sizes up to the same bound are dealt into equally many parts; each bound is so many times the last.
+SIZE_STEP = 1.5
 #: Sets in a block of a neighbourhood.
 BLOCK_SETS = 256
+#: Sketches are so many times smaller than sets, and a block holds more of them.
+SKETCHES_PER_SET = 8
 
 
 class Rule(NamedTuple):
@@ -81,30 +81,54 @@ def _lists(row: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def common_grams(docs: DataFrame, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest n-grams in hash order, and how common each is, counted over all texts."""
+def size_bounds(rule: Rule) -> np.ndarray:
+    """Rising set sizes such that linked sets are under the same bound or under neighbouring ones."""
+    step = max(SIZE_STEP, 100 / rule.percent)
+    return np.unique(np.floor(step ** np.arange(int(40 / np.log2(step)))).astype(np.int64))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                gram, n = np.unique(gram_sets(*part, rule.width)[1], return_counts=True)
-                common = n >= COMMON_IN_SLICE
-                yield pa.RecordBatch.from_arrays([pa.array(gram[common].view(np.int64)), pa.array(n[common])], names=["gram", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toPandas()
-    gram, n = top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    order = np.argsort(gram)
-    return gram[order], n[order]
 
+def part_hashes(row: np.ndarray, gram: np.ndarray, n: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of the parts of each set; any two different sets that link have one in common.
 
-def set_signature(text: Column, rule: Rule, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """A struct for the n-gram set of a text: its size n, print, prefix and sketch."""
-    grams, often = common
-
-    @F.arrow_udf("n long, print string, prefix array<long>, sketch binary")
+    Sets that differ in d n-grams differ in at most d parts.  A set with more than d parts that aren't
+    empty therefore shares one of those; one with fewer is dealt again with another seed as well.
+    """
+    bounds = size_bounds(rule)
+    own = np.searchsorted(bounds, n)
+    largest = n * 100 // rule.percent
+    rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for above in (0, 1):
+        bound = bounds[own + above]
+        differ = rule.max_apart(bound, bound).astype(np.int64)
+        parts = differ + differ // 8 + 2
+        most = rule.max_apart(n, np.minimum(bound, largest)).astype(np.int64)
+        left = (n > 0) & (differ > 0) & ((largest > bounds[own]) | (above == 0))
+        seed = 0
+        while left.any():
+            first = np.cumsum(parts * left) - parts * left
+            mine = left[row]
+            dealt = mix(gram[mine] + np.uint64(seed + 3))
+            slot = first[row[mine]] + (dealt % parts[row[mine]].astype(np.uint64)).astype(np.int64)
+            sums = np.zeros(int((parts * left).sum()), np.uint64)
+            np.add.at(sums, slot, mix(dealt))
+            filled = np.flatnonzero(np.bincount(slot, minlength=len(sums)))
+            owner = np.repeat(np.arange(len(n)), parts * left)[filled]
+            place = (filled - first[owner]) + ((own[owner] + above) << 40) + (seed << 48)
+            rows.append(owner)
+            hashes.append(mix(sums[filled] + mix(place.astype(np.uint64))))
+            left &= np.bincount(owner, minlength=len(n)) <= most
+            seed += 1
+    row, part = np.concatenate(rows), np.concatenate(hashes)
+    order = np.argsort(row, kind="stable")
+    return row[order], part[order]
+
+
+def set_signature(text: Column, rule: Rule) -> Column:
+    """A struct for the n-gram set of a text: its size n, print, parts and sketch."""
+
+    @F.arrow_udf("n long, print string, parts array<long>, sketch binary")
     def signature(texts: pa.Array) -> pa.Array:
-        parts = []
+        found = []
         for data, offsets in text_slices(texts):
             rows = len(offsets) - 1
             row, gram = gram_sets(data, offsets, rule.width)
@@ -112,20 +136,15 @@ def set_signature(text: Column, rule: Rule, common: tuple[np.ndarray, np.ndarray
             first = np.cumsum(n) - n
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(gram + np.uint64(k)))]) for k in (1, 2)]
             prints = [f"{a:x}-{b:x}" for a, b in zip(*(s[first + n] - s[first] for s in sums), strict=True)]
-            at = np.minimum(np.searchsorted(grams, gram), max(len(grams) - 1, 0))
-            rank = np.where(grams[at] == gram, often[at], 0) if len(grams) else np.zeros(len(gram), np.int64)
-            order = np.lexsort((rank, row))
-            # Two sets that link share an n-gram among the first n - least overlap + 1 of each.
-            prefix = np.arange(len(row)) - first[row] < (n - (n * rule.percent + 99) // 100 + 1)[row]
             bits = 1 << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
             start = np.cumsum(bits) - bits
             place = start[row] + (gram & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
             packed = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(np.uint8)).tobytes()
             sketches = [packed[s // 8 : (s + b) // 8] for s, b in zip(start, bits, strict=True)]
-            columns = [pa.array(n), pa.array(prints), _lists(row[prefix], gram[order][prefix], rows), pa.array(sketches, pa.binary())]
-            parts.append(pa.StructArray.from_arrays(columns, ["n", "print", "prefix", "sketch"]))
-        kind = pa.struct([("n", pa.int64()), ("print", pa.string()), ("prefix", pa.list_(pa.int64())), ("sketch", pa.binary())])
-        return pa.concat_arrays([part.cast(kind) for part in parts]) if parts else pa.array([], kind)
+            columns = [pa.array(n), pa.array(prints), _lists(*part_hashes(row, gram, n, rule), rows), pa.array(sketches, pa.binary())]
+            found.append(pa.StructArray.from_arrays(columns, ["n", "print", "parts", "sketch"]))
+        kind = pa.struct([("n", pa.int64()), ("print", pa.string()), ("parts", pa.list_(pa.int64())), ("sketch", pa.binary())])
+        return pa.concat_arrays([part.cast(kind) for part in found]) if found else pa.array([], kind)
 
     return signature(text)
 
@@ -159,29 +178,29 @@ def index_meetings(sets: DataFrame) -> DataFrame:
     """(hub, id): every set that shares an index list with others, and the smallest id of that list."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, hub = None, None
+        part, hub = None, None
         for batch in batches:
-            grams, ids = batch["gram"].to_numpy(), batch["id"].to_numpy()
+            parts, ids = batch["part"].to_numpy(), batch["id"].to_numpy()
             if not len(ids):
                 continue
             new = np.ones(len(ids), bool)
-            new[1:] = grams[1:] != grams[:-1]
+            new[1:] = parts[1:] != parts[:-1]
             start = np.flatnonzero(new)
             hubs = ids[start]
-            if grams[0] == gram:
+            if parts[0] == part:
                 hubs[0] = hub
             hubs = np.repeat(hubs, np.diff(start, append=len(ids)))
-            gram, hub = grams[-1], hubs[-1]
+            part, hub = parts[-1], hubs[-1]
             yield _pairs(hubs[hubs != ids], ids[hubs != ids], ["hub", "id"])
 
-    postings = sets.select(F.explode("prefix").alias("gram"), "id").repartition("gram").sortWithinPartitions("gram", "id")
+    postings = sets.select(F.explode("parts").alias("part"), "id").repartition("part").sortWithinPartitions("part", "id")
     met = stage(postings.mapInArrow(meet, "hub long, id long").distinct(), "index-meetings")
     return met.union(met.select("hub", F.col("hub").alias("id")).distinct())
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """(cell, id) such that any two ids with the same hub meet in a cell of at most about two blocks."""
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+def in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """(cell, id) such that any two ids with the same hub meet in a cell of at most about two blocks of this size."""
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / size).alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     return (
@@ -263,7 +282,7 @@ def linked(sets: list[np.ndarray], rule: Rule) -> Iterator[tuple[int, int]]:
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Links (a, b) that join all linked sets (id, n, prefix, sketch); texts are read from ``docs`` by id."""
+    """Links (a, b) that join all linked sets (id, n, print, parts, sketch); texts are read from ``docs`` by id."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _groups(batches, "cell"):
@@ -288,15 +307,16 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         parts = [_lists(*gram_sets(*part, rule.width), len(part[1]) - 1) for part in text_slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    met = in_blocks(index_meetings(sets)).join(sets.select("id", "n", "sketch"), "id")
+    met = in_blocks(index_meetings(sets), SKETCHES_PER_SET * BLOCK_SETS).join(sets.select("id", "n", "sketch"), "id")
     near = stage(
         met.repartition("cell").sortWithinPartitions("cell", "n", "id").mapInArrow(neighbours, "hub long, id long").distinct(),
         "near-sets",
     )
-    wanted = near.select("id").distinct()
+    # Neighbourhoods of different cells that overlap become one too: each set is compared in one place.
+    joined = components(near.select(F.col("hub").alias("a"), F.col("id").alias("b")))
     full = stage(
         docs.select(F.col("doc_id").alias("id"), "text")
-        .join(wanted, "id")
+        .join(joined.select("id"), "id")
         .join(sets.select("id", "n", "print"), "id")
         .withColumn("grams", all_grams("text"))
         .where(F.size("grams") == F.col("n"))
@@ -304,7 +324,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         .select("id", "n", "grams"),
         "near-grams",
     )
-    cells = in_blocks(near).join(full, "id").repartition("cell").sortWithinPartitions("cell", "n", "id")
+    cells = in_blocks(joined.withColumnRenamed("component", "hub"), BLOCK_SETS).join(full, "id").repartition("cell").sortWithinPartitions("cell", "n", "id")
     return stage(cells.mapInArrow(links, "a long, b long").distinct(), "set-links")
 
 
@@ -312,14 +332,14 @@ def copy_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """(doc_id, n_grams, component) for each row: the size of its set and the smallest id it reaches by links."""
     texts = docs.select("doc_id", "text")
     signed = stage(
-        texts.select("doc_id", set_signature(F.col("text"), rule, common_grams(texts, rule)).alias("s")).select("doc_id", "s.*"),
+        texts.select("doc_id", set_signature(F.col("text"), rule).alias("s")).select("doc_id", "s.*"),
         "set-signatures",
     )
     sets = stage(
         signed.where("n > 0 and doc_id is not null")
         .groupBy("print", "n")
-        .agg(F.min(F.struct("doc_id", "prefix", "sketch")).alias("first"))
-        .select(F.col("first.doc_id").alias("id"), "n", "print", "first.prefix", "first.sketch"),
+        .agg(F.min(F.struct("doc_id", "parts", "sketch")).alias("first"))
+        .select(F.col("first.doc_id").alias("id"), "n", "print", "first.parts", "first.sketch"),
         "distinct-sets",
     )
     parts = components(link_sets(texts, sets, rule))

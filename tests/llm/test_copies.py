@@ -52,6 +52,26 @@ def test_groups_equal_brute_force(spark, monkeypatch, rule, block):
     assert got == brute_force(rows, rule)
 
 
+@pytest.mark.parametrize("rule", [Rule(), Rule(3, 90), Rule(1, 60)])
+def test_sets_that_link_share_a_part(rule):
+    draw = np.random.default_rng(4)
+    sets, links = [], []
+    for n in [*range(1, 40), 150, 700] * 5:
+        one = draw.choice(1 << 60, n, replace=False).astype(np.uint64)
+        cut = draw.integers(0, n * (100 - rule.percent) // 100 + 1)
+        added = (100 * (n - cut) - rule.percent * n) // rule.percent
+        other = np.concatenate([one[cut:], draw.choice(1 << 60, added, replace=False).astype(np.uint64)])
+        assert 100 * (n - cut) >= rule.percent * (n + added)
+        if cut or added:
+            links.append(len(sets))
+        sets += [one, other]
+    n = np.array([len(s) for s in sets])
+    row, part = copies.part_hashes(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), n, rule)
+    parts = [set(part[row == i].tolist()) for i in range(len(sets))]
+    assert len(links) > 50 and all(parts[i] & parts[i + 1] for i in links)
+    assert not parts[0] & parts[-1]
+
+
 def test_neighbourhoods_hold_both_ends_of_every_link():
     rule, draw = Rule(3, 90), np.random.default_rng(1)
     base = draw.choice(1 << 40, 300, replace=False).astype(np.uint64)
