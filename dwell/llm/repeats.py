@@ -8,7 +8,7 @@ document with a smaller id, or further up in its own.
    of text whose smallest hash occurs more than once go further.
 2. Pieces are dealt out by that hash, in shards.  The windows of a shard are
    put in suffix order by a Burrows-Wheeler transform over an alphabet of
-   25-byte strings: sorting by the symbol before, four times over.
+   25-byte strings: symbols are ranked, then pairs of them, then pairs of pairs.
 3. Shards with windows of the same hash are merged.  The merge starts with one
    shard after the other and refines this interleaving symbol by symbol; both
    sides are in order, so nothing is sorted anew.  How many symbols neighbours
@@ -92,22 +92,31 @@ def window_pieces(data: np.ndarray, offsets: np.ndarray) -> Pieces:
 
 
 class Shard(NamedTuple):
-    """Distinct windows in suffix order: their symbols, one row for each depth, and where they are."""
+    """Windows: their symbols, one row for each depth, where they are, and their number in order of arrival."""
 
     symbols: np.ndarray
     doc: np.ndarray
     start: np.ndarray
+    nth: np.ndarray
 
     def take(self, which: np.ndarray) -> Shard:
-        return Shard(self.symbols[:, which], self.doc[which], self.start[which])
+        return Shard(self.symbols[:, which], self.doc[which], self.start[which], self.nth[which])
 
 
-def transformed(shard: Shard) -> Shard:
-    """The windows in suffix order, by sorting the order so far by the symbol before it."""
-    order = np.arange(len(shard.doc))
-    for symbols in shard.symbols[::-1]:
-        order = order[np.argsort(symbols[order], kind="stable")]
-    return shard.take(order)
+def ranks(values: np.ndarray) -> np.ndarray:
+    """The rank of each value among the distinct ones."""
+    order = np.argsort(values)
+    ordered = values[order]
+    found = np.empty(len(values), np.int64)
+    found[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[: len(values)])
+    return found
+
+
+def suffix_places(symbols: np.ndarray) -> np.ndarray:
+    """Numbers that order the windows of a text like their symbols do, by doubling what is ranked."""
+    one = ranks(symbols)
+    two = ranks(one[:-SYMBOL] << 32 | one[SYMBOL:])
+    return two[: -2 * SYMBOL] << 32 | two[2 * SYMBOL :]
 
 
 def interleaved(one: Shard, other: Shard) -> Shard:
@@ -127,16 +136,20 @@ def without_repeats(shard: Shard) -> tuple[Shard, Shard]:
     """The earliest window of each repeated interval of an ordered shard, and all later ones."""
     new = np.ones(len(shard.doc), bool)
     new[1:] = (shard.symbols[:, 1:] != shard.symbols[:, :-1]).any(axis=0)
-    interval = np.cumsum(new) - 1
-    order = np.lexsort((shard.start, shard.doc, interval))
-    leads = order[np.flatnonzero(new)]
-    lead = leads[interval]
-    later = (shard.doc != shard.doc[lead]) | (shard.start != shard.start[lead])
-    return shard.take(leads), shard.take(np.flatnonzero(later))
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Shard]]:
-    """(first hash, last hash, windows of the last hash from, shard) for consecutive pieces."""
+    interval, opens = np.cumsum(new) - 1, np.flatnonzero(new)
+    if not len(opens):
+        return shard, shard
+    doc = np.minimum.reduceat(shard.doc, opens)
+    start = np.minimum.reduceat(np.where(shard.doc == doc[interval], shard.start, LAST_ID), opens)
+    is_lead = (shard.doc == doc[interval]) & (shard.start == start[interval])
+    leads = np.flatnonzero(is_lead)
+    leads = leads[np.append(True, interval[leads[1:]] != interval[leads[:-1]])]
+    return shard.take(leads), shard.take(np.flatnonzero(~is_lead))
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Shard, np.ndarray]]:
+    """(first hash, last hash, windows of the last hash from, shard, places in suffix order) for consecutive pieces."""
+    told = 0
     for batch in batches:
         lengths = np.diff(np.frombuffer(batch["piece"].buffers()[1], np.int32)[batch["piece"].offset :][: len(batch) + 1])
         windows = lengths - WINDOW + 1
@@ -155,14 +168,17 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int,
                 np.stack([symbols[at + d] for d in range(0, WINDOW, SYMBOL)]),
                 np.repeat(part["doc"].to_numpy(), n),
                 np.repeat(part["start"].to_numpy(), n) + nth,
+                told + np.arange(n.sum()),
             )
-            yield keys[0], keys[-1], int(n[: np.searchsorted(keys, keys[-1])].sum()), shard
+            told += len(nth)
+            yield keys[0], keys[-1], int(n[: np.searchsorted(keys, keys[-1])].sum()), shard, suffix_places(symbols)[at]
             start = stop
 
 
 def _spans(found: Shard) -> pa.RecordBatch:
     """(doc, from, to) of the bytes under runs of windows."""
-    order = np.lexsort((found.start, found.doc))
+    # In order of arrival the windows of a piece follow one another.
+    order = np.argsort(found.nth)
     doc, start = found.doc[order], found.start[order]
     opens = np.ones(len(doc), bool)
     opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
@@ -177,14 +193,13 @@ def repeated_spans(pieces: DataFrame) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key, held = None, None
-        for first, last, last_from, shard in _shards(batches):
+        for first, last, last_from, shard, places in _shards(batches):
             # Windows of the last hash may go on in the next shard and are held until it is through.
             is_last = np.arange(len(shard.doc)) >= last_from
-            parts = [(shard.take(np.flatnonzero(~is_last)), first), (shard.take(np.flatnonzero(is_last)), last)]
-            for part, key in parts:
-                if not len(part.doc):
+            for part, key in ((np.flatnonzero(~is_last), first), (np.flatnonzero(is_last), last)):
+                if not len(part):
                     continue
-                ordered = transformed(part)
+                ordered = shard.take(part[np.argsort(places[part])])
                 if key == open_key:
                     ordered = interleaved(held, ordered)
                 kept, later = without_repeats(ordered)
