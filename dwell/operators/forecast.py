@@ -13,7 +13,7 @@ row per busy article and hour, bounded by the time range, not by visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,12 +25,20 @@ def _hour_of_day(ts):
     return F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3600)), F.lit(24)).cast("int")
 
 
-def dense_hourly_series(summaries: DataFrame, min_share: float = 0.005) -> DataFrame:
+def dense_hourly_series(
+    summaries: DataFrame, min_share: float = 0.005, days: int = 7, until: Column | None = None
+) -> DataFrame:
     """Hourly visits (zeros filled) of articles with at least ``min_share`` of all visits.
 
-    Columns: document_id, window_start, visits.  The hour range is the whole
-    input's first to last creation hour.
+    Columns: document_id, window_start, visits.  The hours are the trailing
+    ``days`` days up to the last creation hour.  Hours after ``until`` (when
+    the last message arrived) come from wrong clocks and are ignored, so one
+    stray date neither stretches the series nor moves its end.
     """
+    if until is not None:
+        summaries = summaries.where(F.col("window_start") <= until)
+    last = summaries.select(F.max("window_start")).scalar()
+    summaries = summaries.where(F.col("window_start") > last - F.make_interval(days=F.lit(days)))
     bounds = summaries.select(
         F.struct(
             F.min("window_start").alias("first"), F.max("window_start").alias("last"), F.sum("visits").alias("total")

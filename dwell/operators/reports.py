@@ -241,9 +241,8 @@ def uniques_without_heavy_readers(states: DataFrame, min_visits: int = 20) -> Da
     A heavy reader is a reader with at least ``min_visits`` visits in one
     creation hour (see :func:`heavy_readers`); its visits in that hour are
     marked and left out of ``adjusted_uniques``.  Visits are first counted
-    per (article, reader, hour); a reader's visits in an hour are then the
-    sum over its articles (a window over a handful of rows per reader-hour),
-    so the visits are read once and no reader's visits gather in one task.
+    per (article, reader, hour); the few heavy (reader, hour) pairs come from
+    those counts and are joined back, so no window gathers a crawler's rows.
     Columns: document_id, window_start, visits, uniques, heavy_visits,
     adjusted_uniques.
     """
@@ -251,8 +250,9 @@ def uniques_without_heavy_readers(states: DataFrame, min_visits: int = 20) -> Da
     per_reader = states.groupBy("document_id", F.lower("user_id").alias("user_id"), hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("_v")
     )
-    reader_hour = Window.partitionBy("user_id", "window_start")
-    marked = per_reader.withColumn("_heavy", F.sum("_v").over(reader_hour) >= min_visits)
+    reader_hour = ["user_id", "window_start"]
+    heavy = per_reader.groupBy(*reader_hour).agg(F.sum("_v").alias("_all")).where(F.col("_all") >= min_visits)
+    marked = per_reader.join(heavy, reader_hour, "left").withColumn("_heavy", F.col("_all").isNotNull())
     return marked.groupBy("document_id", "window_start").agg(
         F.sum("_v").cast("long").alias("visits"),
         F.count(F.lit(1)).alias("uniques"),

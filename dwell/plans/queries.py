@@ -225,7 +225,8 @@ def forecast_document_visits(spark: SparkSession, root: str) -> DataFrame:
     """Forecast from the hourly summaries, written once as the job publishes them."""
     path = new_work_dir(spark, "summaries")
     log_pipeline(spark, root).summaries.write.parquet(path)
-    series = forecast.dense_hourly_series(spark.read.parquet(path))
+    received = tables.read_log_table(spark, root).select(F.max("received_at")).scalar()
+    series = forecast.dense_hourly_series(spark.read.parquet(path), until=received)
     return forecast.seasonal_forecast(series)
 
 

@@ -100,3 +100,11 @@ def test_forecast_beats_naive_on_held_out_hours(spark):
     mae = {k: sum(v) / len(v) for k, v in errors.items()}
     assert len(errors["seasonal"]) > 30
     assert mae["seasonal"] < mae["last"] and mae["seasonal"] < mae["mean24"], mae
+
+
+def test_odd_dates_neither_stretch_nor_move_the_series(spark):
+    hours = ["1970-01-01 00:00", "2026-03-02 10:00", "2026-03-02 12:00", "2999-01-01 00:00"]
+    rows = spark.createDataFrame([("d", h, 5) for h in hours], "document_id string, h string, visits long")
+    summaries = rows.select("document_id", F.to_timestamp("h").alias("window_start"), "visits")
+    series = forecast.dense_hourly_series(summaries, until=F.to_timestamp(F.lit("2026-03-02 13:30")))
+    assert [(r.window_start.hour, r.visits) for r in series.orderBy("window_start").collect()] == [(10, 5), (11, 0), (12, 5)]
