@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The bytes of consecutive texts and the offset of each; null texts are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
@@ -50,7 +50,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + slice_bytes, "right")) - 1)
         stop = min(stop, len(texts))
         yield data[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start]
         start = stop

@@ -26,6 +26,7 @@ stay whole; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,8 @@ GRAM = 40
 SYMBOL = 25
 #: Windows in a shard.
 SHARD_WINDOWS = 1_000_000
+#: Hashes are computed for so many bytes at a time, which fit a core's cache.
+HASH_BYTES = 100_000
 #: The place of a null id: after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -49,11 +52,18 @@ _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 
 
+@lru_cache(maxsize=4)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash step, and their inverses."""
+    steps = np.uint64(_STEP), np.uint64(pow(_STEP, -1, 1 << 64))
+    return tuple(np.multiply.accumulate(np.full(n, step)) for step in steps)
+
+
 def string_hashes(data: np.ndarray, *widths: int) -> list[np.ndarray]:
     """For each width, the hash of the string of so many bytes at every place that has one."""
-    powers = np.multiply.accumulate(np.full(len(data), np.uint64(_STEP)))
-    back = np.multiply.accumulate(np.full(len(data), np.uint64(pow(_STEP, -1, 1 << 64))))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[data] * powers)])
+    powers, back = _powers(1 << len(data).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * powers[: len(data)], out=total[1:])
     return [mix((total[w:] - total[:-w]) * back[: len(data) - w + 1]) if len(data) >= w else total[:0] for w in widths]
 
 
@@ -78,17 +88,21 @@ def window_pieces(data: np.ndarray, offsets: np.ndarray) -> Pieces:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[: len(least) - (wanted - width)], least[wanted - width :])
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
-    at = np.flatnonzero(np.arange(len(least)) + WINDOW <= offsets[row + 1])
-    opens = np.ones(len(at), bool)
-    opens[1:] = (least[at[1:]] != least[at[:-1]]) | (row[at[1:]] != row[at[:-1]])
-    first = np.flatnonzero(opens)
-    if not len(first):
-        return Pieces(first, first, first, least[:0], first)
-    last = np.append(first[1:], len(at)) - 1
+    # No window starts in the last 99 bytes of a text.
+    tails = np.zeros(len(data) + 1, np.int8)
+    np.add.at(tails, np.maximum(offsets[1:] - WINDOW + 1, offsets[:-1]), 1)
+    np.add.at(tails, offsets[1:], -1)
+    whole = np.cumsum(tails[: len(least)], dtype=np.int8) == 0
+    changes = least[1:] != least[:-1]
+    opens, closes = whole.copy(), whole.copy()
+    opens[1:] &= changes | ~whole[:-1]
+    closes[:-1] &= changes | ~whole[1:]
+    first, last = np.flatnonzero(opens), np.flatnonzero(closes)
     # A run that goes on behind the place of its smallest hash has that hash again.
-    again = ~opens & (grams[at - 1] == least[at])
-    return Pieces(row[at[first]], at[first], at[last], least[at[first]], 1 + np.logical_or.reduceat(again, first))
+    again = np.flatnonzero((grams[: len(least) - 1] == least[1:]) & whole[1:] & ~opens[1:]) + 1
+    times = np.ones(len(first), np.int64)
+    times[np.searchsorted(first, again, "right") - 1] = 2
+    return Pieces(np.searchsorted(offsets, first, "right") - 1, first, last, least[first], times)
 
 
 class Shard(NamedTuple):
@@ -98,16 +112,16 @@ class Shard(NamedTuple):
     doc: np.ndarray
     start: np.ndarray
 
-    def take(self, which: np.ndarray) -> Shard:
+    def take(self, which: np.ndarray | slice) -> Shard:
         return Shard(self.symbols[:, which], self.doc[which], self.start[which])
 
 
-def transformed(shard: Shard) -> Shard:
-    """The windows in suffix order, by sorting the order so far by the symbol before it."""
+def suffix_order(shard: Shard) -> np.ndarray:
+    """The suffix order of the windows, by sorting the order so far by the symbol before it."""
     order = np.arange(len(shard.doc))
     for symbols in shard.symbols[::-1]:
         order = order[np.argsort(symbols[order], kind="stable")]
-    return shard.take(order)
+    return order
 
 
 def interleaved(one: Shard, other: Shard) -> Shard:
@@ -123,16 +137,19 @@ def interleaved(one: Shard, other: Shard) -> Shard:
     return both.take(order)
 
 
-def without_repeats(shard: Shard) -> tuple[Shard, Shard]:
-    """The earliest window of each repeated interval of an ordered shard, and all later ones."""
+def without_repeats(shard: Shard) -> tuple[Shard, np.ndarray]:
+    """The earliest window of each repeated interval of an ordered shard, and which windows are later ones."""
     new = np.ones(len(shard.doc), bool)
-    new[1:] = (shard.symbols[:, 1:] != shard.symbols[:, :-1]).any(axis=0)
-    interval = np.cumsum(new) - 1
-    order = np.lexsort((shard.start, shard.doc, interval))
-    leads = order[np.flatnonzero(new)]
-    lead = leads[interval]
-    later = (shard.doc != shard.doc[lead]) | (shard.start != shard.start[lead])
-    return shard.take(leads), shard.take(np.flatnonzero(later))
+    new[1:] = shard.symbols[0, 1:] != shard.symbols[0, :-1]
+    for symbols in shard.symbols[1:]:
+        new[1:] |= symbols[1:] != symbols[:-1]
+    first = np.flatnonzero(new)
+    length = np.diff(first, append=len(new))
+    doc = np.minimum.reduceat(shard.doc, first)
+    in_first = np.where(shard.doc == np.repeat(doc, length), shard.start, LAST_ID)
+    start = np.minimum.reduceat(in_first, first)
+    later = np.flatnonzero(in_first != np.repeat(start, length))
+    return Shard(shard.symbols[:, first], doc, start), later
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Shard]]:
@@ -160,12 +177,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int,
             start = stop
 
 
-def _spans(found: Shard) -> pa.RecordBatch:
-    """(doc, from, to) of the bytes under runs of windows."""
-    order = np.lexsort((found.start, found.doc))
-    doc, start = found.doc[order], found.start[order]
+def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """(doc, from, to) of the bytes under runs of consecutive windows."""
     opens = np.ones(len(doc), bool)
-    opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(doc)) - 1 if len(first) else first
     columns = [doc[first], start[first], start[last] + WINDOW]
@@ -179,16 +194,18 @@ def repeated_spans(pieces: DataFrame) -> DataFrame:
         open_key, held = None, None
         for first, last, last_from, shard in _shards(batches):
             # Windows of the last hash may go on in the next shard and are held until it is through.
-            is_last = np.arange(len(shard.doc)) >= last_from
-            parts = [(shard.take(np.flatnonzero(~is_last)), first), (shard.take(np.flatnonzero(is_last)), last)]
-            for part, key in parts:
+            for part, key in [(shard.take(np.s_[:last_from]), first), (shard.take(np.s_[last_from:]), last)]:
                 if not len(part.doc):
                     continue
-                ordered = transformed(part)
+                order = suffix_order(part)
+                kept, later = without_repeats(part.take(order))
+                later = np.sort(order[later])
+                yield _spans(part.doc[later], part.start[later])
                 if key == open_key:
-                    ordered = interleaved(held, ordered)
-                kept, later = without_repeats(ordered)
-                yield _spans(later)
+                    both = interleaved(held, kept)
+                    kept, later = without_repeats(both)
+                    later = later[np.lexsort((both.start[later], both.doc[later]))]
+                    yield _spans(both.doc[later], both.start[later])
                 open_key, held = key, kept
 
     ordered = pieces.repartition("key").sortWithinPartitions("key", "doc", "start")
@@ -217,7 +234,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for data, offsets in text_slices(batch["text"]):
+            for data, offsets in text_slices(batch["text"], HASH_BYTES):
                 found = window_pieces(data, offsets)
                 key, doc = np.repeat(found.key, found.times), np.repeat(batch["doc"].to_numpy()[at + found.row], found.times)
                 at += len(offsets) - 1
@@ -240,13 +257,19 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, wanted in zip(batch["doc"].to_pylist(), _unpacked(batch["packed"]), batch["keys"], strict=True):
-                data = np.frombuffer(text, np.uint8)
-                _, first, last, key, _ = window_pieces(data, np.array([0, len(data)]))
-                live = np.flatnonzero(np.isin(key.view(np.int64), wanted.values.to_numpy()))
-                pieces = [text[first[i] : last[i] + WINDOW] for i in live]
-                columns = [pa.array(key[live].view(np.int64)), pa.array(np.full(len(live), doc)), pa.array(first[live]), pa.array(pieces, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "doc", "start", "piece"])
+            at = 0
+            for data, offsets in text_slices(pa.array(_unpacked(batch["packed"]), pa.large_string()), HASH_BYTES):
+                row, first, last, key, _ = window_pieces(data, offsets)
+                # A hash that is repeated is wanted from every document that has it.
+                wanted = batch["keys"].slice(at, len(offsets) - 1).flatten().to_numpy()
+                live = np.flatnonzero(np.isin(key.view(np.int64), wanted))
+                text, row, first, last = data.tobytes(), row[live], first[live], last[live] + WINDOW
+                pieces = [text[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+                columns = [key[live].view(np.int64), batch["doc"].to_numpy()[at + row], first - offsets[row]]
+                at += len(offsets) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(pieces, pa.binary())], names=["key", "doc", "start", "piece"]
+                )
 
     found = docs.select("doc", "text").mapInArrow(keys, "key long, doc long").repartition("key").sortWithinPartitions("key")
     wanted = found.mapInArrow(again, "key long, doc long").groupBy("doc").agg(F.collect_set("key").alias("keys"))
