@@ -235,6 +235,70 @@ def visit_duration_distribution(sessions: DataFrame) -> DataFrame:
     )
 
 
+def peak_concurrent_visits(sessions: DataFrame) -> DataFrame:
+    """Per article: its visits, the most that were open at one instant, and the earliest such instant.
+
+    A visit is open from its creation to its latest update, both included; without an update,
+    or with one stamped before the creation, only at the creation.  Openings and closings are
+    summed per article and minute first, and the level at the start of each minute is carried
+    into it, so a busy article is spread over as many tasks as it has minutes.
+    Columns: document_id, visits, peak_visits, peak_at.
+    """
+    opened = F.unix_micros(F.col("first_create.created_at"))
+    closed = F.greatest(opened, F.unix_micros(F.col("latest_update.updated_at")))
+    # A visit still counts at its last instant and is gone one microsecond later.
+    steps = F.array(
+        F.struct(opened.alias("at"), F.lit(1).alias("opens"), F.lit(1).alias("step")),
+        F.struct((closed + 1).alias("at"), F.lit(0).alias("opens"), F.lit(-1).alias("step")),
+    )
+    changes = (
+        sessions.where(F.col("first_create").isNotNull())
+        .select(F.col("first_create.document_id").alias("document_id"), F.inline(steps))
+        .groupBy("document_id", F.floor(F.col("at") / 60_000_000).alias("minute"), "at")
+        .agg(F.sum("opens").alias("opens"), F.sum("step").alias("step"))
+    )
+    before = Window.partitionBy("document_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    levels = (
+        changes.groupBy("document_id", "minute")
+        .agg(F.sum("step").alias("net"))
+        .select("document_id", "minute", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("level"))
+    )
+    within = Window.partitionBy("document_id", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    open_now = changes.withColumn("risen", F.sum("step").over(within)).join(levels, ["document_id", "minute"])
+    peak = F.max(F.struct((F.col("level") + F.col("risen")).alias("visits"), (-F.col("at")).alias("at")))
+    return (
+        open_now.groupBy("document_id")
+        .agg(F.sum("opens").alias("visits"), peak.alias("peak"))
+        .select("document_id", "visits", F.col("peak.visits").alias("peak_visits"), F.timestamp_micros(-F.col("peak.at")).alias("peak_at"))
+    )
+
+
+def reader_retention(states: DataFrame) -> DataFrame:
+    """Readers by the UTC day of their first visit, and how many of them visit again on each later day.
+
+    Visits are reduced to one row per reader and day before readers are looked at, so a
+    crawler weighs no more than anybody else.
+    Columns: cohort_day, day_offset, readers, returned, retention.
+    """
+    day = F.floor(F.unix_micros("created_at") / 86_400_000_000).cast("int")
+    days = states.select(F.lower("user_id").alias("user_id"), day.alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    returned = (
+        days.withColumn("first", first)
+        .groupBy("first", (F.col("day") - F.col("first")).alias("day_offset"))
+        .agg(F.count(F.lit(1)).alias("returned"))
+    )
+    # All of a cohort visit on its first day.
+    readers = F.max("returned").over(Window.partitionBy("first"))
+    return returned.select(
+        F.date_from_unix_date("first").alias("cohort_day"),
+        "day_offset",
+        readers.alias("readers"),
+        "returned",
+        (F.col("returned") / readers).alias("retention"),
+    )
+
+
 def uniques_without_heavy_readers(states: DataFrame, min_visits: int = 20) -> DataFrame:
     """Per article-hour: distinct readers with and without heavy readers.
 

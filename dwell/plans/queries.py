@@ -241,6 +241,14 @@ def visit_duration_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.visit_duration_distribution(log_pipeline(spark, root).sessions)
 
 
+def peak_concurrent_visits(spark: SparkSession, root: str) -> DataFrame:
+    return reports.peak_concurrent_visits(log_pipeline(spark, root).sessions)
+
+
+def reader_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reader_retention(log_pipeline(spark, root).states)
+
+
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.reject_reason_counts(log_pipeline(spark, root).rejected)
 

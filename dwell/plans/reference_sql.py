@@ -542,3 +542,28 @@ SELECT r.document_id, {_ts('r.hour_us')} AS window_start, count(*) AS visits, co
 FROM rows r LEFT JOIN heavy h ON r.user_id = h.user_id AND r.hour_us = h.hour_us
 GROUP BY r.document_id, r.hour_us
 """
+
+PEAK_CONCURRENT_VISITS = _LOG + """
+, v AS (
+  SELECT fc.document_id, fc.created_at AS opened, greatest(fc.created_at, coalesce(lu.updated_at, fc.created_at)) AS closed
+  FROM fc LEFT JOIN lu ON fc.visit_id = lu.visit_id AND fc.sid = lu.sid),
+instants AS (SELECT DISTINCT document_id, opened AS instant FROM v),
+levels AS (
+  SELECT i.document_id, i.instant, count(*) AS n
+  FROM instants i JOIN v ON v.document_id = i.document_id AND i.instant BETWEEN v.opened AND v.closed GROUP BY 1, 2),
+peaks AS (
+  SELECT document_id, n, instant FROM levels
+  QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY n DESC, instant) = 1)
+SELECT p.document_id, (SELECT count(*) FROM v WHERE v.document_id = p.document_id) AS visits,
+  p.n AS peak_visits, p.instant AS peak_at
+FROM peaks p
+"""
+
+READER_RETENTION = _LOG + """
+, d AS (SELECT DISTINCT lower(user_id) AS reader, epoch_us(created_at) // 86400000000 AS day FROM states),
+c AS (SELECT reader, min(day) AS first FROM d GROUP BY reader),
+n AS (SELECT first, count(*) AS readers FROM c GROUP BY first)
+SELECT DATE '1970-01-01' + first::INT AS cohort_day, (day - first)::INT AS day_offset, any_value(readers) AS readers,
+  count(*) AS returned, count(*) / any_value(readers) AS retention
+FROM d JOIN c USING (reader) JOIN n USING (first) GROUP BY first, day
+"""

@@ -60,6 +60,8 @@ PAIRS = {
     "combined_summary": (queries.combined_summary, ref.COMBINED_SUMMARIES),
     "collector_quiet_hours": (queries.collector_quiet_hours, ref.COLLECTOR_QUIET_HOURS),
     "uniques_without_heavy_readers": (queries.uniques_without_heavy_readers, ref.UNIQUES_WITHOUT_HEAVY_READERS),
+    "peak_concurrent_visits": (queries.peak_concurrent_visits, ref.PEAK_CONCURRENT_VISITS),
+    "reader_retention": (queries.reader_retention, ref.READER_RETENTION),
     "visit_duration_distribution": (queries.visit_duration_distribution, ref.VISIT_DURATION_DISTRIBUTION),
 }
 
