@@ -16,12 +16,14 @@ Bounded streams (:func:`start_watermarked_summary`)
     mode) once event time passes its end plus the lateness bound, and its
     state is dropped.  Closed visits are folded into the hourly table in
     ``foreachBatch``; distinct readers are kept as mergeable HLL sketches,
-    so no per-reader state is held for old hours.
+    so no per-reader state is held for old hours.  Messages dated further
+    ahead than clocks drift are left out before they can move the watermark;
+    :func:`start_future_messages` keeps them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +36,17 @@ from dwell.plans.store import SummaryStore
 from dwell.sources.logs import stream_log_folder
 
 
+#: Messages dated further ahead of the micro-batch that reads them are client clock errors.
+MAX_AHEAD = "1 day"
+
+
+def _with_arrival_order(lines: DataFrame, arrival_index: str | None) -> DataFrame:
+    if arrival_index is None:
+        return lines.withColumn("line_id", F.struct("file_name", "line_no"))
+    index = lines.sparkSession.read.parquet(arrival_index).select("file_name", "line_no", "line_id")
+    return lines.join(index, ["file_name", "line_no"], "left")
+
+
 def stream_log_lines(
     spark: SparkSession, input_dir: str, arrival_index: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -42,11 +55,7 @@ def stream_log_lines(
     ``arrival_index`` (file_name, line_no, line_id) is joined as a static
     table; without it arrival order is ``(file_name, line_no)``.
     """
-    lines = stream_log_folder(spark, input_dir, max_files_per_trigger)
-    if arrival_index is None:
-        return lines.withColumn("line_id", F.struct("file_name", "line_no"))
-    index = spark.read.parquet(arrival_index).select("file_name", "line_no", "line_id")
-    return lines.join(index, ["file_name", "line_no"], "left")
+    return _with_arrival_order(stream_log_folder(spark, input_dir, max_files_per_trigger), arrival_index)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -69,14 +78,15 @@ def start_stream_summary(
 
     The store's ``summaries`` table is replaced (changed days only) after
     every micro-batch and its ``quarantine`` table receives rejected lines.
-    An empty input leaves an empty summary table.
+    The arrival index is read anew for each micro-batch, so it may grow with
+    the log.  An empty input leaves an empty summary table.
     """
     arrival_type = "bigint" if arrival_index else "struct<file_name: string, line_no: int>"
     store = SummaryStore(spark, store_dir, arrival_type=arrival_type).initialize()
-    lines = stream_log_lines(spark, input_dir, arrival_index, max_files_per_trigger)
+    lines = stream_log_folder(spark, input_dir, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply_lines(batch, f"stream-{batch_id}")
+        store.apply_lines(_with_arrival_order(batch, arrival_index), f"stream-{batch_id}")
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()
@@ -144,6 +154,11 @@ def start_stream_typed_feed_summary(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def dated_ahead(max_ahead: str = MAX_AHEAD) -> Column:
+    """Whether a message's event time is too far ahead of the micro-batch's own time, which a replay keeps."""
+    return ses.event_time() > F.current_timestamp() + F.expr(f"INTERVAL {max_ahead}")
+
+
 def closed_visit_states(messages: DataFrame, lateness: str = "2 hours", gap_minutes: int = ses.GAP_MINUTES) -> DataFrame:
     """Visit states of sessions that the watermark has closed (streaming, append mode)."""
     timed = messages.withColumn("event_time", ses.event_time()).withWatermark("event_time", lateness)
@@ -175,13 +190,13 @@ def merge_hourly(rows: DataFrame) -> DataFrame:
 
 
 def hourly_view(rows: DataFrame) -> DataFrame:
-    """Summary columns from additive hourly rows (uniques estimated, capped at visits)."""
+    """Summary columns from additive hourly rows; readers are estimated, and capped at visits."""
     return rows.select(
         "document_id",
         "window_start",
         (F.col("window_start") + F.make_interval(mins=F.lit(WINDOW_LABEL_MINUTES))).alias("window_end"),
         "visits",
-        F.least(F.hll_sketch_estimate("readers"), F.col("visits")).alias("uniques"),
+        F.least(F.hll_sketch_estimate("readers"), F.col("visits")).alias("uniques_estimate"),
         seconds_to_hours(F.col("engaged_seconds")).alias("engaged_hours"),
         "completion",
     )
@@ -197,18 +212,21 @@ def start_watermarked_summary(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_ahead: str = MAX_AHEAD,
 ) -> StreamingQuery:
     """Unbounded summaries with bounded state.
 
     Messages later than ``lateness`` behind the watermark are dropped, which
-    is the price of bounded state.  Each micro-batch's closed visits are
+    is the price of bounded state; the query's progress counts them as
+    ``numRowsDroppedByWatermark``.  Messages dated more than ``max_ahead``
+    ahead are left out, as one of them would close every open visit.  Each micro-batch's closed visits are
     folded into the additive hourly table at ``table_dir/hourly`` (one folder
     of Parquet files per batch, rewritten on replay); read it with
     :func:`read_watermarked_summary`.
     """
     lines = stream_log_lines(spark, input_dir, arrival_index, max_files_per_trigger)
     messages = dec.decode_lines(lines).where(F.col("reason").isNull()).select("line_id", *dec.MESSAGE_COLUMNS)
-    states = closed_visit_states(messages, lateness)
+    states = closed_visit_states(messages.where(~dated_ahead(max_ahead)), lateness)
     base = table_dir.rstrip("/")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -218,6 +236,21 @@ def start_watermarked_summary(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_future_messages(
+    spark: SparkSession, input_dir: str, table_dir: str, checkpoint_dir: str, max_ahead: str = MAX_AHEAD
+) -> StreamingQuery:
+    """Append the messages that :func:`start_watermarked_summary` leaves out to ``table_dir``."""
+    decoded = dec.decode_lines(stream_log_lines(spark, input_dir)).where(F.col("reason").isNull())
+    writer = (
+        decoded.where(dated_ahead(max_ahead))
+        .select("file_name", "line_no", *dec.MESSAGE_COLUMNS)
+        .writeStream.format("parquet")
+        .option("path", table_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _trigger(writer, True, None).start()
+
+
 def read_watermarked_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """The hourly summaries folded so far by :func:`start_watermarked_summary`."""
     rows = spark.read.parquet(f"{table_dir.rstrip('/')}/hourly").drop("batch")

@@ -127,8 +127,8 @@ def test_stream_rejects_once_each(spark, scratch):
 
 
 def test_watermarked_stream_closes_old_visits_exactly(spark, scratch):
-    """Visits that the watermark has closed match the batch numbers for their hours."""
-    from dwell.streaming.summary import read_watermarked_summary, start_watermarked_summary
+    """Closed visits match the batch numbers for their hours, and a message dated 2999 closes none of them early."""
+    from dwell.streaming.summary import read_watermarked_summary, start_future_messages, start_watermarked_summary
 
     early = {
         "c/2026-03-02/10/a.jsonl": [
@@ -136,18 +136,22 @@ def test_watermarked_stream_closes_old_visits_exactly(spark, scratch):
             update("v1", DAY + "10:20:00Z", 300, 0.5),
             create("v2", DAY + "10:07:00Z", "u2", "d1"),
             update("v2", DAY + "10:50:00Z", 120, 1),
+            create("v6", "2999-01-01T00:00:00Z", "u6", "d6"),
         ],
         "c/2026-03-02/11/a.jsonl": [create("v3", DAY + "11:30:00Z", "u1", "d2")],
     }
     # A much later line moves the watermark past the early visits.
-    late = {"c/2026-03-02/20/a.jsonl": [create("v4", DAY + "20:00:00Z", "u4", "d4")]}
+    late = {"c/2026-03-02/20/a.jsonl": [create("v5", DAY + "12:10:00Z", "u5", "d5"), create("v4", DAY + "20:00:00Z", "u4", "d4")]}
     inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ckpt"
     for files in (early, late):
         write_files(inbox, files)
         q = start_watermarked_summary(spark, inbox, out, ckpt, lateness="1 hour")
         q.awaitTermination()
-    got = {(r.document_id, r.window_start.hour): (r.visits, r.uniques, r.engaged_hours, r.completion)
+    got = {(r.document_id, r.window_start.hour): (r.visits, r.uniques_estimate, r.engaged_hours, r.completion)
            for r in read_watermarked_summary(spark, out).collect()}
     assert got[(uuid_of("d1"), 10)] == (2, 2, 420 / 3600, 1)
     assert got[(uuid_of("d2"), 11)] == (1, 1, 0.0, 0)
+    assert got[(uuid_of("d5"), 12)] == (1, 1, 0.0, 0)
     assert (uuid_of("d4"), 20) not in got
+    start_future_messages(spark, inbox, f"{scratch}/future", f"{scratch}/future-ckpt").awaitTermination()
+    assert [r.document_id for r in spark.read.parquet(f"{scratch}/future").collect()] == [uuid_of("d6")]
