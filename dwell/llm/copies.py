@@ -213,9 +213,10 @@ def in_blocks(members: DataFrame, size: int) -> DataFrame:
 def near_sets(sizes: np.ndarray, sketches: list[bytes], rule: Rule) -> Iterator[np.ndarray]:
     """Neighbourhoods that hold both ends of each possible link; sets are ordered by size.
 
-    Each round takes the smallest set left as a centre.  Sets that may link with it are
-    done: whatever links with one of them is at most two links from the centre, and in
-    this neighbourhood.  The others wait for a centre of their own.
+    Each round takes the smallest set left as a centre.  Sets that may link with it, by
+    their sketches and their sizes, are done: whatever links with one of them is at most
+    two links from the centre, and in this neighbourhood.  The others wait for a centre of
+    their own.
     """
     widths = np.array([len(s) for s in sketches])
     packed = {w: np.frombuffer(b"".join(s for s in sketches if len(s) == w), np.uint64).reshape(-1, w // 8) for w in np.unique(widths)}
@@ -239,7 +240,8 @@ def near_sets(sizes: np.ndarray, sketches: list[bytes], rule: Rule) -> Iterator[
         near = reach[apart <= two]
         if len(near) > 1:
             yield near
-        done = reach[apart <= one]
+        # A sketch alone can take a set for near whose own links are larger than this neighbourhood reaches.
+        done = reach[(apart <= one) & (sizes[reach] <= size / least)]
         left = left[~np.isin(left, done, assume_unique=True)]
 
 

@@ -93,6 +93,17 @@ def test_neighbourhoods_hold_both_ends_of_every_link():
                 assert any({i, j} <= g for g in near)
 
 
+def test_short_texts_that_grow_by_a_few_words(spark):
+    # Made-up texts: each grows twice, and the middle one has the smallest id.
+    draw, rows = random.Random(3), []
+    for i in range(150):
+        grown = [str(draw.random()) for _ in range(60)]
+        size, more = (30, 8) if i < 60 else (draw.randint(20, 40), draw.randint(3, 9))
+        rows += [(3 * i + k, " ".join(grown[: size + n * more]), "", 0) for k, n in enumerate((1, 0, 2))]
+    got = {r.doc_id: (r.n_grams, r.component) for r in copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_force(rows, Rule())
+
+
 def test_links_join_what_is_linked():
     sets = [np.arange(n, n + 20) for n in (0, 1, 2, 50, 51, 90)]
     assert sorted(linked(sets, Rule(3, 90))) == [(0, 1), (1, 2), (3, 4)]
