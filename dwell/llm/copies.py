@@ -245,36 +245,46 @@ def near_sets(sizes: np.ndarray, sketches: list[bytes], rule: Rule) -> Iterator[
         left = left[~np.isin(left, done, assume_unique=True)]
 
 
+def listed(lists: np.ndarray, n: int, which: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The sets from ``start`` to ``stop`` in the index lists of these n-grams; the rest of each list is skipped.
+
+    An entry of ``lists`` is n-gram * n + set, and all are in order.
+    """
+    first, end = np.searchsorted(lists, which * n + start), np.searchsorted(lists, which * n + stop)
+    lengths = end - first
+    at = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+    return lists[at] % n
+
+
 def linked(sets: list[np.ndarray], rule: Rule) -> Iterator[tuple[int, int]]:
     """All links (earlier, later) that join parts not joined yet, among sets ordered by size.
 
     The overlaps of a set with all others are derived from those of the set before.
     """
+    n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    grams, entry = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(entry, kind="stable")
-    postings, ends = owner[order], np.searchsorted(entry[order], np.arange(len(grams) + 1))
+    entry = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    lists = np.sort(entry * n + np.repeat(np.arange(n), sizes))
     members = np.split(entry, np.cumsum(sizes)[:-1])
-    part = np.arange(len(sets))
-    overlap = np.zeros(len(sets), np.int64)
-    before = np.zeros(0, np.int64)
+    part = np.arange(n)
+    overlap = np.zeros(n, np.int64)
+    before, last = np.zeros(0, np.int64), 0
 
-    def count(which: np.ndarray) -> np.ndarray:
-        """How many of these n-grams each set has."""
-        starts, lengths = ends[which], ends[which + 1] - ends[which]
-        at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-        return np.bincount(postings[at], minlength=len(sets))
+    def count(which: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """How many of these n-grams each set from ``start`` to ``stop`` has."""
+        return np.bincount(listed(lists, n, which, start, stop) - start, minlength=stop - start)
 
     for i, mine in enumerate(members):
         gone, new = np.setdiff1d(before, mine, assume_unique=True), np.setdiff1d(mine, before, assume_unique=True)
-        if len(gone) + len(new) < len(mine):
-            overlap = overlap - count(gone) + count(new)
-        else:
-            overlap = count(mine)
-        before = mine
+        known = i + 1
+        if len(gone) + len(new) < len(mine) and last > known:
+            overlap[known:last] += count(new, known, last) - count(gone, known, last)
+            known = last
         # Sizes rule out all sets from here on.
-        last = np.searchsorted(sizes, sizes[i] * 100 / rule.percent, "right")
+        last = int(np.searchsorted(sizes, sizes[i] * 100 / rule.percent, "right"))
+        if last > known:
+            overlap[known:last] = count(mine, known, last)
+        before = mine
         shared = overlap[i + 1 : last]
         links = i + 1 + np.flatnonzero(100 * shared >= rule.percent * (sizes[i] + sizes[i + 1 : last] - shared))
         for j in links:

@@ -109,6 +109,33 @@ def test_links_join_what_is_linked():
     assert sorted(linked(sets, Rule(3, 90))) == [(0, 1), (1, 2), (3, 4)]
 
 
+def test_index_lists_are_read_only_where_sizes_allow_a_link(monkeypatch):
+    rule, draw, read = Rule(3, 90), np.random.default_rng(5), []
+    base = draw.choice(1 << 40, 400, replace=False)
+    sets = [np.unique(np.concatenate([base[: 10 + 3 * i], draw.integers(1 << 40, 1 << 41, i % 4)])) for i in range(120)]
+    sets.sort(key=len)
+    sizes = np.array([len(s) for s in sets])
+    whole = copies.listed
+
+    def listed(lists, n, which, start, stop):
+        found = whole(lists, n, which, start, stop)
+        read.extend((start, stop, s) for s in found)
+        return found
+
+    monkeypatch.setattr(copies, "listed", listed)
+    part = np.arange(len(sets))
+    for a, b in linked(sets, rule):
+        part[part == part[b]] = part[a]
+    want = np.arange(len(sets))
+    for j in range(len(sets)):
+        for i in range(j):
+            shared = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * shared >= 90 * (sizes[i] + sizes[j] - shared):
+                want[want == want[j]] = want[i]
+    assert (part[:, None] == part).tolist() == (want[:, None] == want).tolist()
+    assert read and all(start <= s < stop and 90 * sizes[s] <= 100 * sizes[start] for start, stop, s in read)
+
+
 def test_one_of_each_group_stays_and_odd_rows(spark):
     text = "a b c d e f g h"
     rows = [(5, text, "", 0), (2, text.upper(), "", 0), (None, text, "", 0), (9, None, "", 0), (8, "", None, None)]
