@@ -16,7 +16,10 @@ document with a smaller id, or further up in its own.
    repeated interval, of which the earliest window stays.
 
 A merged shard keeps one window of each interval, so thousands of copies take
-no more room than one.
+no more room than one.  A hash that very many texts share, such as that of a
+licence line among ever different text, is dealt out to several tasks.  What
+each of them keeps is compared by the hash of the whole window, which only equal
+windows share, so no task holds more of it than its part.
 
 Defined cases: a null text is empty; a null id comes after all others; rows
 that repeat an id are the same place, not earlier ones; texts under 100 bytes
@@ -27,12 +30,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwell.llm.arrays import mix, text_slices
@@ -43,8 +47,12 @@ GRAM = 40
 SYMBOL = 25
 #: Windows in a shard.
 SHARD_WINDOWS = 1_000_000
+#: Occurrences of one smallest hash that go to one task.
+HASH_SHARE = 20_000
 #: Hashes are computed for so many bytes at a time, which fit a core's cache.
 HASH_BYTES = 100_000
+#: Where a span is; the last two are the hash of a window that is yet to be compared.
+SPAN_COLUMNS = ["doc", "from", "to", "high", "low"]
 #: The place of a null id: after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -106,14 +114,15 @@ def window_pieces(data: np.ndarray, offsets: np.ndarray) -> Pieces:
 
 
 class Shard(NamedTuple):
-    """Distinct windows in suffix order: their symbols, one row for each depth, and where they are."""
+    """Distinct windows in suffix order: their symbols, one row for each depth, where they are, and if their hash is dealt out."""
 
     symbols: np.ndarray
     doc: np.ndarray
     start: np.ndarray
+    shared: np.ndarray
 
     def take(self, which: np.ndarray | slice) -> Shard:
-        return Shard(self.symbols[:, which], self.doc[which], self.start[which])
+        return Shard(self.symbols[:, which], self.doc[which], self.start[which], self.shared[which])
 
 
 def suffix_order(shard: Shard) -> np.ndarray:
@@ -149,7 +158,7 @@ def without_repeats(shard: Shard) -> tuple[Shard, np.ndarray]:
     in_first = np.where(shard.doc == np.repeat(doc, length), shard.start, LAST_ID)
     start = np.minimum.reduceat(in_first, first)
     later = np.flatnonzero(in_first != np.repeat(start, length))
-    return Shard(shard.symbols[:, first], doc, start), later
+    return Shard(shard.symbols[:, first], doc, start, shard.shared[first]), later
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Shard]]:
@@ -172,6 +181,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int,
                 np.stack([symbols[at + d] for d in range(0, WINDOW, SYMBOL)]),
                 np.repeat(part["doc"].to_numpy(), n),
                 np.repeat(part["start"].to_numpy(), n) + nth,
+                np.repeat(part["shared"].to_numpy(zero_copy_only=False), n),
             )
             yield keys[0], keys[-1], int(n[: np.searchsorted(keys, keys[-1])].sum()), shard
             start = stop
@@ -183,12 +193,22 @@ def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
     opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(doc)) - 1 if len(first) else first
-    columns = [doc[first], start[first], start[last] + WINDOW]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "from", "to"])
+    columns = [pa.array(c) for c in (doc[first], start[first], start[last] + WINDOW)]
+    return pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(first), pa.int64())] * 2], names=SPAN_COLUMNS)
+
+
+def _undecided(shard: Shard) -> pa.RecordBatch:
+    """Windows that may start earlier in another task's part of their smallest hash, with 128 bits of hash for each."""
+    shard = shard.take(shard.shared)
+    hashes = np.full((2, len(shard.doc)), [[1], [2]], np.uint64)
+    for symbols in shard.symbols:
+        hashes = mix(hashes * np.uint64(_STEP) + symbols)
+    columns = [shard.doc, shard.start, shard.start + WINDOW, *hashes.view(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=SPAN_COLUMNS)
 
 
 def repeated_spans(pieces: DataFrame) -> DataFrame:
-    """(doc, from, to): bytes of pieces (key, doc, start, piece) under windows that start earlier too."""
+    """(doc, from, to): bytes of pieces (key, doc, start, piece, shared) under windows that start earlier too."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key, held = None, None
@@ -206,10 +226,17 @@ def repeated_spans(pieces: DataFrame) -> DataFrame:
                     kept, later = without_repeats(both)
                     later = later[np.lexsort((both.start[later], both.doc[later]))]
                     yield _spans(both.doc[later], both.start[later])
+                elif held is not None:
+                    yield _undecided(held)
                 open_key, held = key, kept
+        if held is not None:
+            yield _undecided(held)
 
     ordered = pieces.repartition("key").sortWithinPartitions("key", "doc", "start")
-    return ordered.mapInArrow(merge, "doc long, from long, to long")
+    found = stage(ordered.mapInArrow(merge, ", ".join(f"{c} long" for c in SPAN_COLUMNS)), "repeated-spans")
+    place = F.struct("doc", "from")
+    undecided = found.where("high is not null").withColumn("first", F.min(place).over(Window.partitionBy("high", "low")))
+    return found.where("high is null").union(undecided.where(place != F.col("first")).drop("first")).select("doc", "from", "to")
 
 
 def _packed(text: Column) -> Column:
@@ -228,8 +255,24 @@ def _unpacked(packed: pa.Array) -> Iterator[bytes]:
     return (reader.decompress(p) for p in packed.to_pylist())
 
 
+def _shares(dealt: pa.Array, row: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The share that each (row, key) is dealt to, by one list of (key, share) for each row; 0 if it isn't dealt out."""
+    owner = np.repeat(np.arange(len(dealt)), dealt.value_lengths().to_numpy())
+    entries = dealt.flatten()
+    if not len(entries):
+        return np.zeros(len(row), np.int64)
+    known = mix(entries.field("key").to_numpy().view(np.uint64) + mix(owner.astype(np.uint64)))
+    order = np.argsort(known)
+    wanted = mix(key + mix(row.astype(np.uint64)))
+    place = order[np.minimum(np.searchsorted(known[order], wanted), len(order) - 1)]
+    return np.where(known[place] == wanted, entries.field("share").to_numpy()[place], 0)
+
+
 def repeated_pieces(docs: DataFrame) -> DataFrame:
-    """(key, doc, start, piece): the pieces of text whose smallest hash occurs more than once; docs are (doc, packed)."""
+    """(key, doc, start, piece, shared): the pieces of text (doc, text) whose smallest hash occurs more than once.
+
+    The key is that hash, or where it is shared out, the hash and the share.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,19 +284,25 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc)], names=["key", "doc"])
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, told = None, None, True
-        for batch in batches:
-            keys, docs = batch["key"].to_numpy(), batch["doc"].to_numpy()
-            if key is not None:
-                keys, docs = np.append(key, keys), np.append(doc, docs)
-            same = keys[1:] == keys[:-1]
-            repeated = np.append(same, False) | np.append(False, same)
-            if told and len(keys) and key is not None:
-                repeated[0] = False
-            if len(keys):
-                key, doc, told = keys[-1], docs[-1], bool(repeated[-1]) or (len(keys) == 1 and told)
-            both = [pa.array(keys[repeated]), pa.array(docs[repeated])]
-            yield pa.RecordBatch.from_arrays(both, names=["key", "doc"])
+        # Rows of the last hash wait until it is through or is certain to be shared out.
+        waiting, told = np.zeros((2, 0), np.int64), 0
+        for batch in chain(batches, [None]):
+            rows = waiting if batch is None else np.append(waiting, [batch["key"].to_numpy(), batch["doc"].to_numpy()], axis=1)
+            if not rows.shape[1]:
+                continue
+            keys = rows[0]
+            first = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+            length = np.diff(first, append=len(keys))
+            before = np.zeros(len(first), np.int64)
+            before[0] = told if told and keys[0] == last else 0
+            count = before + length
+            ready = len(keys) if batch is None or count[-1] > HASH_SHARE else first[-1]
+            told, last = (count[-1] if ready == len(keys) else 0), keys[-1]
+            nth = np.arange(len(keys)) - np.repeat(first - before, length)
+            share = np.where(np.repeat(count > HASH_SHARE, length), nth // HASH_SHARE + 1, 0)
+            repeated = np.flatnonzero(np.repeat(count > 1, length)[:ready])
+            waiting = rows[:, ready:]
+            yield pa.RecordBatch.from_arrays([pa.array(c[repeated]) for c in (*rows, share)], names=["key", "doc", "share"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,18 +312,26 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
                 # A hash that is repeated is wanted from every document that has it.
                 wanted = batch["keys"].slice(at, len(offsets) - 1).flatten().to_numpy()
                 live = np.flatnonzero(np.isin(key.view(np.int64), wanted))
-                text, row, first, last = data.tobytes(), row[live], first[live], last[live] + WINDOW
+                text, row, first, last, key = data.tobytes(), row[live], first[live], last[live] + WINDOW, key[live]
+                share = _shares(batch["dealt"].slice(at, len(offsets) - 1), row, key)
+                key = np.where(share > 0, mix(key + share.astype(np.uint64)), key)
                 pieces = [text[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-                columns = [key[live].view(np.int64), batch["doc"].to_numpy()[at + row], first - offsets[row]]
+                columns = [key.view(np.int64), batch["doc"].to_numpy()[at + row], first - offsets[row]]
                 at += len(offsets) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(pieces, pa.binary())], names=["key", "doc", "start", "piece"]
+                    [*map(pa.array, columns), pa.array(pieces, pa.binary()), pa.array(share > 0)],
+                    names=["key", "doc", "start", "piece", "shared"],
                 )
 
     found = docs.select("doc", "text").mapInArrow(keys, "key long, doc long").repartition("key").sortWithinPartitions("key")
-    wanted = found.mapInArrow(again, "key long, doc long").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    dealt = F.when(F.col("share") > 0, F.struct("key", "share"))
+    wanted = (
+        found.mapInArrow(again, "key long, doc long, share long")
+        .groupBy("doc")
+        .agg(F.collect_set("key").alias("keys"), F.collect_set(dealt).alias("dealt"))
+    )
     texts = docs.select("doc", _packed(F.col("text")).alias("packed"))
-    return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start long, piece binary")
+    return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start long, piece binary, shared boolean")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -298,7 +355,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "text")
-    spans = stage(repeated_spans(repeated_pieces(texts)), "repeated-spans")
+    spans = repeated_spans(repeated_pieces(texts))
     gone = spans.groupBy("doc").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     packed = texts.select("doc_id", "doc", _packed(F.col("text")).alias("packed"))
     return packed.join(gone, "doc", "left").select("doc_id", cleaned("packed", "spans").alias("c")).select("doc_id", "c.*")

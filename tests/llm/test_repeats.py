@@ -33,6 +33,11 @@ def corpus():
     return [(3 * i, t) for i, t in enumerate(texts)] + [(None, texts[5]), (15, texts[5])]
 
 
+def corpus_from(first):
+    """The same texts with ids from ``first`` on."""
+    return [(None if i is None else first + i, t) for i, t in corpus()]
+
+
 @pytest.mark.parametrize("shard", [1_000_000, 150])
 def test_equals_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(repeats, "SHARD_WINDOWS", shard)
@@ -46,5 +51,24 @@ def test_equals_brute_force(spark, monkeypatch, shard):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[doc]
 
 
+def test_a_line_among_different_texts_is_shared_out(spark, monkeypatch):
+    # Made-up texts that share a line of 60 characters, and some of them the text around it too.
+    monkeypatch.setattr(repeats, "HASH_SHARE", 10, raising=False)
+    draw = random.Random(6)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, around = letters(60), [(letters(70), letters(70)) for _ in range(20)]
+    rows = []
+    for i in range(150):
+        before, after = draw.choice(around) if i % 3 else (letters(70), letters(70))
+        rows.append((i, letters(30) + before + line + after))
+    docs = spark.createDataFrame([*rows, *corpus_from(1000)], "doc_id long, text string").repartition(3)
+    pieces = repeats.repeated_pieces(docs.selectExpr("coalesce(doc_id, 9223372036854775807) as doc", "text")).where("doc < 1000")
+    assert max(r[1] for r in pieces.select("key", "doc").distinct().groupBy("key").count().collect()) <= 10
+    want = brute_force([*rows, *corpus_from(1000)])
+    for r in repeats.remove_repeats(docs).collect():
+        doc = repeats.LAST_ID if r.doc_id is None else r.doc_id
+        assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[doc]
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
