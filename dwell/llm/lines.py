@@ -2,8 +2,9 @@
 
 Each line hash gets a small HyperLogLog sketch of its sites, merged while
 rows are aggregated, so a line that half of all documents carry costs no more
-than a rare one.  Only lines whose estimate is near the threshold are counted
-exactly.  A boilerplate line stays in the document with the smallest id and
+than a rare one.  Lines whose estimate is far above the threshold are sure; all
+others with enough rows are counted exactly, as a sketch can tell too few sites
+by any factor.  A boilerplate line stays in the document with the smallest id and
 goes from all others, so no text is lost altogether.
 
 Defined cases: lines compare without white space at their ends; blank lines
@@ -39,14 +40,15 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         lines.groupBy("line")
         .agg(
             F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"),
+            F.count("site").alias("rows"),
             F.min("doc_id").alias("first_id"),
         )
-        .where(F.col("sites") >= min_sites / 2),
+        .where(F.col("rows") >= min_sites),
         "line-spread",
     )
-    near = spread.where(F.col("sites") <= min_sites * 2)
+    unsure = spread.where(F.col("sites") <= min_sites * 2)
     counted = (
-        lines.join(near.select("line"), "line", "left_semi")
+        lines.join(unsure.select("line"), "line", "left_semi")
         .where("site is not null")
         .groupBy("line", "site")
         .agg(F.lit(1).alias("one"))
@@ -55,7 +57,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .where(F.col("exact") >= min_sites)
     )
     sure = spread.where(F.col("sites") > min_sites * 2)
-    return sure.select("line", "first_id").union(near.join(counted, "line").select("line", "first_id"))
+    return sure.select("line", "first_id").union(unsure.join(counted, "line").select("line", "first_id"))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:

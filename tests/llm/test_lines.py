@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from dwell.llm.lines import boilerplate_lines, remove_boilerplate
 
 SCHEMA = "doc_id long, text string, source string, gone string"
@@ -23,5 +25,14 @@ def test_spread_is_exact_near_the_threshold(spark):
         assert {r.line for r in boilerplate_lines(lines, least).collect()} == set(range(least, 41))
 
 
+def test_sites_that_a_sketch_cannot_tell_apart(spark):
+    # The first 5 bits of a site's hash are its place in the sketch; these ten sites have two places between them.
+    sites = spark.range(2000).select(F.concat(F.lit("site"), "id").alias("site"))
+    alike = sites.where(F.shiftrightunsigned(F.xxhash64("site"), 59) < 2).limit(10)
+    lines = alike.select(F.lit(1).cast("long").alias("doc_id"), "site", F.lit(7).cast("long").alias("line"))
+    assert lines.agg(F.approx_count_distinct("site", 0.2)).first()[0] < 5
+    assert [r.line for r in boilerplate_lines(lines, 10).collect()] == [7]
+
+
 def test_empty_table(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
