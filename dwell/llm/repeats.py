@@ -6,14 +6,12 @@ document with a smaller id, or further up in its own.
 1. Each 100-byte window is known by the smallest hash among the 40-byte
    strings in it.  Equal windows have equal smallest hashes, and only pieces
    of text whose smallest hash occurs more than once go further.
-2. Pieces are dealt out by that hash, in shards.  The windows of a shard are
-   put in suffix order by a Burrows-Wheeler transform over an alphabet of
-   25-byte strings: sorting by the symbol before, four times over.
-3. Shards with windows of the same hash are merged.  The merge starts with one
-   shard after the other and refines this interleaving symbol by symbol; both
-   sides are in order, so nothing is sorted anew.  How many symbols neighbours
-   share is their common prefix, and those that share all four are one
-   repeated interval, of which the earliest window stays.
+2. Pieces are dealt out by that hash, in shards.  A window is four symbols, the
+   hashes of its 25-byte strings, and the windows of a shard are put in order by
+   stable sorts from the last symbol to the first.
+3. Shards with windows of the same hash are merged: the windows of both are
+   sorted together, symbol by symbol.  Neighbours that share all four symbols
+   are one repeated interval, of which the earliest window stays.
 
 A merged shard keeps one window of each interval, so thousands of copies take
 no more room than one.  A hash that very many texts share, such as that of a
@@ -134,7 +132,7 @@ def suffix_order(shard: Shard) -> np.ndarray:
 
 
 def interleaved(one: Shard, other: Shard) -> Shard:
-    """Two ordered shards as one, refining the order of both together symbol by symbol."""
+    """Two ordered shards as one, by sorting the windows of both by one symbol after the other."""
     both = Shard(*(np.concatenate(pair, axis=-1) for pair in zip(one, other, strict=True)))
     order, block = np.arange(len(both.doc)), np.zeros(len(both.doc), np.int64)
     for symbols in both.symbols:
