@@ -47,7 +47,8 @@ def parse_instant(c: Column) -> Column:
 def parse_whole_int(c: Column) -> Column:
     """Parse text holding a whole number within int range (25, 25.0, 2.5e1).
 
-    A decimal of 18 places would round smaller fractions away, so the digits are
+    Plain integers, which nearly all are, need one short pattern.  For the rest, a
+    decimal of 18 places would round smaller fractions away, so the digits are
     compared before: without trailing zeros, none may stand right of the point.
     """
     number = F.when(c.rlike(NUMBER_PATTERN), c)
@@ -59,13 +60,14 @@ def parse_whole_int(c: Column) -> Column:
     exact = is_zero | F.when(fraction != "", exponent >= F.length(fraction)).otherwise(exponent + zeros >= 0)
     dec = F.when(exact, number.try_cast("decimal(38,18)"))
     whole = (dec == F.floor(dec)) & (dec >= F.lit(INT_MIN)) & (dec <= F.lit(INT_MAX))
-    return F.when(whole, dec.cast("int"))
+    return F.when(c.rlike(r"^-?\d{1,9}\z"), c.try_cast("int")).otherwise(F.when(whole, dec.cast("int")))
 
 
 def parse_finite_double(c: Column) -> Column:
-    """Parse text holding a finite decimal number to a double, or null."""
+    """Parse text holding a finite decimal number to a double, or null.  Only an exponent or many digits can overflow."""
     d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    finite = F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    return F.when(c.rlike(r"^-?\d{1,9}(\.\d{1,20})?\z"), c.try_cast("double")).otherwise(finite)
 
 
 def hour_floor(ts: Column) -> Column:
@@ -99,6 +101,11 @@ def seconds_to_hours(total_seconds: Column) -> Column:
     return total_seconds.cast("double") / F.lit(3600.0)
 
 
+def whole_seconds(hours: Column) -> Column:
+    """The whole seconds that :func:`seconds_to_hours` turned into ``hours``."""
+    return F.round(hours * F.lit(3600.0)).cast("long")
+
+
 def hours_text(total_seconds: Column) -> Column:
     """Exact decimal text of ``total_seconds / 3600``.
 

@@ -6,9 +6,10 @@ payload holds every field of its kind in a valid form.  Every other line is
 kept verbatim with the first check it fails, so accepted plus rejected lines
 always equal the input.
 
-The parse uses a fixed, declared schema (no inference) whose leaves are all
+The parse uses a fixed, declared schema (no inference) whose leaves are
 strings: Spark then hands numbers over as their JSON text, which lets the
-validity rules below be written as ordinary column expressions.  Two JSON
+validity rules below be written as ordinary column expressions.  Only
+``completion`` is a variant, where a null differs from a missing key.  Two JSON
 scans run per line, both JVM-side.  The typed parse reads the line wrapped
 as ``[line]`` into an array of envelopes, and a cheap ``json_array_length``
 counts the elements of ``[line,0]``.  The line is one JSON value exactly
@@ -39,12 +40,15 @@ CREATE_FIELDS = ("id", "userId", "documentId", "createdAt")
 UPDATE_FIELDS = ("id", "engagedTime", "completion", "updatedAt")
 _PAYLOAD_KEYS = ("id", "userId", "documentId", "createdAt", "engagedTime", "completion", "updatedAt")
 
+# A variant tells a JSON null, which stands for NaN, from a missing key.
+_PAYLOAD_TYPES = {"completion": T.VariantType()}
+
 _CORRUPT = "_corrupt_record"
 
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("messageType", T.StringType()),
-        T.StructField("visit", T.StructType([T.StructField(k, T.StringType()) for k in _PAYLOAD_KEYS])),
+        T.StructField("visit", T.StructType([T.StructField(k, _PAYLOAD_TYPES.get(k, T.StringType())) for k in _PAYLOAD_KEYS])),
         T.StructField(_CORRUPT, T.StringType()),
     ]
 )
@@ -127,15 +131,12 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         v["documentId"].alias("_doc"),
         v["createdAt"].alias("_created"),
         v["engagedTime"].alias("_engaged"),
-        v["completion"].alias("_completion"),
+        F.try_variant_get(v["completion"], "$", "string").alias("_completion"),
+        F.is_variant_null(v["completion"]).alias("_no_number"),
         v["updatedAt"].alias("_updated"),
     )
     is_create = F.col("_mtype") == CREATE
     is_update = F.col("_mtype") == UPDATE
-    # JSON null for completion means NaN; only a missing key is an error.  Of a
-    # repeated visit the last counts, as for the fields themselves.
-    last_visit = F.get(F.from_json(_wrapped(value, "]"), "array<struct<visit:string>>", opts), 0)["visit"]
-    completion_key_present = F.array_contains(F.json_object_keys(last_visit), "completion")
     step = step.select(
         *lines.columns,
         "_well_formed",
@@ -148,10 +149,7 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(is_update, parse_whole_int(F.col("_engaged"))).alias("_engaged"),
         F.when(
             is_update,
-            F.when(
-                F.col("_completion").isNull(),
-                F.when(completion_key_present, F.lit(float("nan"))),
-            ).otherwise(parse_finite_double(F.col("_completion"))),
+            F.when(F.col("_no_number"), F.lit(float("nan"))).otherwise(parse_finite_double(F.col("_completion"))),
         ).alias("_completion"),
         F.when(is_update, parse_instant(F.col("_updated"))).alias("_updated"),
     )

@@ -85,8 +85,8 @@ def document_summaries(
     )
 
 
-def summary_lines(totals: DataFrame) -> DataFrame:
-    """Render hourly totals as the job's text lines, one ``line`` per row.
+def summary_lines(totals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Render hourly totals as the job's text lines, one ``line`` per row, with the ``keep`` columns after it.
 
     Seven comma-separated fields, no header or quoting: document, start and
     end as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, visits, uniques, engaged hours as
@@ -105,5 +105,6 @@ def summary_lines(totals: DataFrame) -> DataFrame:
             F.col("uniques").cast("string"),
             hours_text(F.col("engaged_seconds")),
             F.col("completion").cast("string"),
-        ).alias("line")
+        ).alias("line"),
+        *keep,
     )

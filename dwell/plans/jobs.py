@@ -28,7 +28,7 @@ from dwell.operators import decode as dec
 from dwell.operators import summaries as summ
 from dwell.operators import typed_feed
 from dwell.plans.pipeline import VisitPipeline
-from dwell.sources.logs import read_log_folder
+from dwell.sources.logs import number_lines, scan_log_folder, with_arrival_order
 from dwell.sources.scratch import new_work_dir
 
 SUMMARIES = "summaries"
@@ -54,23 +54,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_log_input(spark: SparkSession, input_dir: str, arrival_index: str | None = None) -> DataFrame:
-    """Lines of a log folder, with an arrival order for tie-breaks.
-
-    With ``arrival_index`` (a table of ``file_name, line_no, line_id``
-    written by the collectors) ties follow ``line_id``; without it they
-    follow ``(file_name, line_no)``.
-    """
+def scan_log_input(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines of a log folder or file, to be numbered after decoding."""
     if not _path_exists(spark, input_dir):
         raise FileNotFoundError(f"input folder not found: {input_dir}")
     try:
-        lines = read_log_folder(spark, input_dir)
+        return scan_log_folder(spark, input_dir)
     except AnalysisException as exc:
         raise FileNotFoundError(f"input folder not found or unreadable: {input_dir}") from exc
-    if arrival_index is None:
-        return lines.withColumn("line_id", F.struct("file_name", "line_no"))
-    index = spark.read.parquet(arrival_index).select("file_name", "line_no", "line_id")
-    return lines.join(index, ["file_name", "line_no"], "left")
 
 
 def run_hourly_summary_job(
@@ -81,19 +72,23 @@ def run_hourly_summary_job(
     Writes ``summaries`` (Parquet), ``quarantine`` (Parquet: file_name,
     line_no, line_id, value, reason) and ``lines`` (text) into a fresh run
     folder under ``output_dir``.  Returns the three paths.
+
+    With ``arrival_index`` (a table of ``file_name, line_no, line_id`` written by
+    the collectors) ties follow ``line_id``; without it, ``(file_name, line_no)``.
     """
-    lines = read_log_input(spark, input_dir, arrival_index)
+    lines = scan_log_input(spark, input_dir)
     out = new_run_dir(output_dir)
-    # One decode pass; the raw text is kept only for rejected lines.
-    decoded = _stage(
+    # One decode pass; the raw text is kept only for rejected lines, so numbering
+    # the lines afterwards moves no other text.
+    scanned = _stage(
         dec.decode_lines(lines)
         .withColumn("_accepted", F.col("reason").isNull())
         .withColumn("value", F.when(~F.col("_accepted"), F.col("value"))),
         f"{out}/_staging/decoded",
         "_accepted",
     )
-    keep = [c for c in lines.columns if c != "value"]
-    decoded.where(~F.col("_accepted")).select(*keep, "value", "reason").write.parquet(f"{out}/{QUARANTINE}")
+    decoded = with_arrival_order(number_lines(scanned, input_dir), arrival_index)
+    decoded.where(~F.col("_accepted")).select("file_name", "line_no", "line_id", "value", "reason").write.parquet(f"{out}/{QUARANTINE}")
     messages = decoded.where(F.col("_accepted")).select("line_id", *dec.MESSAGE_COLUMNS)
     states = VisitPipeline(messages=messages).states
     totals_path = f"{out}/_staging/totals"

@@ -43,8 +43,15 @@ def visit_updates(spark: SparkSession, root: str) -> DataFrame:
     return dec.visit_updates(log_pipeline(spark, root).messages)
 
 
+def _quarantined(rejected: DataFrame, name: str) -> DataFrame:
+    """Rejected rows written to a quarantine table of their own, and read back from it."""
+    path = new_work_dir(rejected.sparkSession, name)
+    rejected.write.parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+
+
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    return log_pipeline(spark, root).rejected.select("line_id", "value", "reason")
+    return _quarantined(log_pipeline(spark, root).rejected.select("line_id", "value", "reason"), "rejected-lines")
 
 
 # Sessions and visits --------------------------------------------------------
@@ -281,7 +288,7 @@ def out_of_range_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_feed_validation(spark: SparkSession, root: str) -> DataFrame:
-    return typed_feed.typed_feed_validation(tables.read_typed_feed(spark, root))
+    return _quarantined(typed_feed.typed_feed_validation(tables.read_typed_feed(spark, root)), "rejected-feed-rows")
 
 
 def dedupe_typed_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,8 @@ Bounded streams (:func:`start_watermarked_summary`)
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,18 +35,16 @@ from dwell.operators import sessions as ses
 from dwell.operators import typed_feed
 from dwell.operators.summaries import WINDOW_LABEL_MINUTES
 from dwell.plans.store import SummaryStore
-from dwell.sources.logs import stream_log_folder
+from dwell.sources.logs import number_lines, stream_log_folder, stream_log_splits, with_arrival_order, with_places
 
 
 #: Messages dated further ahead of the micro-batch that reads them are client clock errors.
 MAX_AHEAD = "1 day"
 
 
-def _with_arrival_order(lines: DataFrame, arrival_index: str | None) -> DataFrame:
-    if arrival_index is None:
-        return lines.withColumn("line_id", F.struct("file_name", "line_no"))
-    index = lines.sparkSession.read.parquet(arrival_index).select("file_name", "line_no", "line_id")
-    return lines.join(index, ["file_name", "line_no"], "left")
+def _numbered(input_dir: str, arrival_index: str | None) -> Callable[[DataFrame], DataFrame]:
+    """Gives the decoded lines of a micro-batch their names, numbers and arrival order."""
+    return lambda decoded: with_arrival_order(number_lines(decoded, input_dir), arrival_index)
 
 
 def stream_log_lines(
@@ -55,7 +55,7 @@ def stream_log_lines(
     ``arrival_index`` (file_name, line_no, line_id) is joined as a static
     table; without it arrival order is ``(file_name, line_no)``.
     """
-    return _with_arrival_order(stream_log_folder(spark, input_dir, max_files_per_trigger), arrival_index)
+    return with_arrival_order(stream_log_folder(spark, input_dir, max_files_per_trigger), arrival_index)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -77,16 +77,17 @@ def start_stream_summary(
     """Keep ``store_dir``'s summary table current as log files arrive.
 
     The store's ``summaries`` table is replaced (changed days only) after
-    every micro-batch and its ``quarantine`` table receives rejected lines.
+    every micro-batch, its ``lines`` hold the same summaries as text, and its
+    ``quarantine`` table receives rejected lines.
     The arrival index is read anew for each micro-batch, so it may grow with
     the log.  An empty input leaves an empty summary table.
     """
     arrival_type = "bigint" if arrival_index else "struct<file_name: string, line_no: int>"
     store = SummaryStore(spark, store_dir, arrival_type=arrival_type).initialize()
-    lines = stream_log_folder(spark, input_dir, max_files_per_trigger)
+    lines = stream_log_splits(spark, input_dir, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply_lines(_with_arrival_order(batch, arrival_index), f"stream-{batch_id}")
+        store.apply_lines(with_places(batch), f"stream-{batch_id}", _numbered(input_dir, arrival_index))
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()
@@ -102,15 +103,24 @@ def start_stream_rejects(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each new file's rejected lines to a Parquet quarantine (exactly once)."""
-    lines = stream_log_lines(spark, input_dir, arrival_index, max_files_per_trigger)
-    rejected = dec.decode_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-    writer = (
-        rejected.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Keep each new file's rejected lines in a Parquet quarantine, one folder per micro-batch.
+
+    A micro-batch that is replayed writes its own folder again, so no line is
+    there twice.  The arrival index is read anew for each micro-batch.
+    """
+    lines = stream_log_splits(spark, input_dir, max_files_per_trigger)
+    number = _numbered(input_dir, arrival_index)
+    base = quarantine_dir.rstrip("/")
+
+    def keep_rejected(batch: DataFrame, batch_id: int) -> None:
+        decoded = dec.decode_lines(with_places(batch))
+        # All lines count for the numbering, but only rejected ones need their text.
+        text = F.when(F.col("reason").isNotNull(), F.col("value"))
+        numbered = number(decoded.select("_path", "_block", "_row", text.alias("value"), "reason"))
+        rejected = numbered.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+        rejected.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(keep_rejected).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, processing_time).start()
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from compare import diff_rows, duck_connection, duck_rows, spark_rows
+from pyspark.sql import functions as F
 from tables import data_dir
 
 from dwell.plans import incremental
 from dwell.plans import reference_sql as ref
+from dwell.plans.published import PublishedSummaries
 from dwell.plans.store import SummaryStore
 from dwell.sources import tables
 
@@ -58,8 +62,6 @@ def test_reconcile_matches_reference(spark):
 def test_upsert_keeps_store_rows_and_is_stable(spark):
     store = tables.read_summary_store(spark, ROOT)
     computed = incremental.all_lines_summaries(spark, ROOT)
-    from pyspark.sql import functions as F
-
     first = incremental.upsert_summaries(store, computed, F.lit("2030-01-01 00:00:00").cast("timestamp"))
     first = spark.createDataFrame(first.collect(), first.schema)
     keys = store.select("document_id", "window_start").distinct().union(
@@ -72,3 +74,24 @@ def test_upsert_keeps_store_rows_and_is_stable(spark):
     # Computed rows win; store-only rows keep their written_at.
     joined = first.join(computed, ["document_id", "window_start"], "left_semi")
     assert joined.count() == computed.count()
+
+
+def test_published_store_rewrites_changed_days_only(spark, scratch):
+    columns = "document_id string, window_start timestamp, window_end timestamp, visits long, uniques long, engaged_hours double, completion long"
+
+    def row(article, day, visits):
+        start = dt.datetime(2026, 3, day, 10)
+        return article, start, start + dt.timedelta(minutes=59), visits, 1, 0.5, 0
+
+    old, new = dt.datetime(2026, 3, 8), F.lit("2026-03-09 00:00:00").cast("timestamp")
+    held = [(*row("a", 1, 1), old), (*row("a", 2, 1), old), (*row("b", 2, 7), old), (*row("a", 3, 1), old), (*row("a", 4, 1), old)]
+    # The copy on the fourth day is a leftover to remove.
+    store = PublishedSummaries(spark, scratch).initialize().load(spark.createDataFrame([*held, held[4]], columns + ", written_at timestamp"))
+    folders = dict(zip((1, 2, 3, 4), store.folders("summaries"), strict=True))
+    computed = spark.createDataFrame([row("a", 2, 5), row("a", 3, 1), row("c", 5, 2)], columns)
+    assert [d.day for d in store.merge(computed, new)] == [2, 4, 5]
+    got = {(r.document_id, r.window_start.day): (r.visits, r.written_at.day) for r in store.summaries().collect()}
+    assert got == {("a", 1): (1, 8), ("a", 2): (5, 9), ("b", 2): (7, 8), ("a", 3): (1, 8), ("a", 4): (1, 8), ("c", 5): (2, 9)}
+    assert store.summaries().count() == len(got)
+    assert {folders[1], folders[3]} < set(store.folders("summaries")) and folders[2] not in store.folders("summaries")
+    assert store.merge(computed, new) == []

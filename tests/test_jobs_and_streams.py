@@ -11,6 +11,7 @@ import pytest
 from builders import create, update, uuid_of
 from compare import spark_rows
 
+from dwell.operators.summaries import summary_lines
 from dwell.plans.jobs import main, run_hourly_summary_job
 from dwell.plans.pipeline import VisitPipeline
 from dwell.plans.store import SummaryStore
@@ -114,6 +115,8 @@ def test_stream_equals_batch_across_restarts(spark, scratch):
     got = sorted(spark_rows(SummaryStore(spark, store, arrival_type=ARRIVAL).summaries()))
     want = sorted(spark_rows(VisitPipeline(as_table(spark)).summaries))
     assert got == want
+    text = SummaryStore(spark, store, arrival_type=ARRIVAL).lines()
+    assert sorted(spark_rows(text)) == sorted(spark_rows(summary_lines(VisitPipeline(as_table(spark)).totals)))
 
 
 def test_stream_rejects_once_each(spark, scratch):
