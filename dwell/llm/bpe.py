@@ -11,7 +11,9 @@ position again that failed before.  The result is what merging would give.
 
 Defined cases: a null or empty text has no ids; control strings of special
 tokens are ordinary text; repeated rows each get their ids; an empty table
-gives an empty result.
+gives an empty result; extra columns stay, but for those named ids or decoded
+in any letter case, whose place the results take.  A task holds a few million
+characters, or one text if that is longer, and some 15 times that in memory.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -35,8 +37,9 @@ from dwell.llm.staging import read_table
 #: How the public rank files split a text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 600_000
+#: Words, and borders of two tokens, that a task remembers; with the vocabulary about 90 MB.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_BORDERS = 1 << 17
 #: Texts are handled so many characters at a time.
 SLICE_CHARS = 4_000_000
 
@@ -54,7 +57,7 @@ class BytePairEncoder:
         self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
         self.halves = lru_cache(None)(self._halves)
         self.shorter = lru_cache(None)(self._shorter)
-        self.border_holds = lru_cache(1 << 20)(self._border_holds)
+        self.border_holds = lru_cache(REMEMBERED_BORDERS)(self._border_holds)
         self.words: dict[str, bytes] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
@@ -132,15 +135,22 @@ class BytePairEncoder:
         known, new = self.words.get, self._new_word
         return np.frombuffer(b"".join([known(word) or new(word) for word in SPLIT.findall(text)]), dtype=np.int32)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def forget(self) -> None:
+        """Give back the memory of all that was remembered; a worker outlives its task."""
+        self.words.clear()
+        self.border_holds.cache_clear()
+
+
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """Token bytes and their ranks from a rank file's content."""
+    pairs = (line.split() for line in content.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 @lru_cache(1)
 def encoder(ranks: bytes) -> BytePairEncoder:
     """The encoder of a rank file's content, made once in each worker."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in pairs})
+    return BytePairEncoder(parse_ranks(ranks))
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -162,17 +172,18 @@ def slices(sizes: np.ndarray, most: int = SLICE_CHARS) -> Iterator[slice]:
 
 
 def _added(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in docs.schema if f.name != name] + [T.StructField(name, kind)])
+    return T.StructType([f for f in docs.schema if f.name.lower() != name] + [T.StructField(name, kind)])
 
 
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Rows with the token ids of their ``text`` in ``ids``, an array of int in the text's place."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    schema = T.StructType([f for f in docs.schema if f.name not in ("text", "ids")])
+    schema = T.StructType([f for f in docs.schema if f.name.lower() not in ("text", "ids")])
     schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_one = encoder(shared.value).encode
+        coder = encoder(shared.value)
+        encode_one = coder.encode
         for batch in batches:
             texts = batch["text"]
             sizes = np.array([len(t) if t else 0 for t in texts.to_pylist()], dtype=np.int64)
@@ -186,6 +197,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
                     ends.append(ends[-1] + len(ids))
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat)))
                 yield pa.RecordBatch.from_arrays([part[f.name] for f in schema[:-1]] + [ids], names=schema.names)
+        coder.forget()
 
     return docs.mapInArrow(encode, schema)
 
@@ -196,13 +208,13 @@ def decode_ids(rows: DataFrame, ranks: bytes) -> DataFrame:
     schema = _added(rows, "decoded", T.BinaryType())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode_one = encoder(shared.value).decode
+        tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
         for batch in batches:
             lists = batch["ids"]
             sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             for rows in slices(sizes):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                decoded = [decode_one(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in part["ids"]]
+                decoded = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ())) for ids in part["ids"]]
                 yield pa.RecordBatch.from_arrays(
                     [part[f.name] for f in schema[:-1]] + [pa.array(decoded, pa.binary())], names=schema.names
                 )

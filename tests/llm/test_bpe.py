@@ -42,7 +42,7 @@ def test_very_long_word(usual):
 
 def test_rows_round_trip(spark):
     texts = ["Hello world's  end\n\n x", "", None, "<|endoftext|>", "é𝄞   1234", "Hello world's  end\n\n x"]
-    docs = spark.createDataFrame([(i, t, "ids", 1) for i, t in enumerate(texts)], "doc_id int, text string, ids string, decoded int")
+    docs = spark.createDataFrame([(i, t, "ids", 1) for i, t in enumerate(texts)], "doc_id int, text string, IDS string, decoded int")
     coded = decode_ids(encode_texts(docs, read_ranks()), read_ranks()).collect()
     assert {r.doc_id: bytes(r.decoded).decode() for r in coded} == {i: t or "" for i, t in enumerate(texts)}
 
