@@ -48,10 +48,10 @@ MIN_OCCURRENCES = 5
 FORM_RATIO = 5
 
 BITS_PER_WORD = 24
-#: Words of one filter; three megabytes of bits.
-FILTER_WORDS = 1 << 20
-#: Filters that one pass sends to every task, 48 MB at most.
-FILTERS_PER_PASS = 16
+#: Words of one filter; 200 kB of bits.
+FILTER_WORDS = 1 << 16
+#: Filters that one pass sends to every task, 50 MB at most.
+FILTERS_PER_PASS = 256
 #: Letters of the words that are edited at once.
 EDITED_LETTERS = 1 << 18
 
