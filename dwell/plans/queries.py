@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.operators import approx, diagnostics, forecast, ingest, reports, sessions, summaries, typed_feed
+from dwell.operators import approx, audience, diagnostics, forecast, ingest, reports, sessions, summaries, survival, typed_feed
 from dwell.operators import decode as dec
 from dwell.plans.pipeline import VisitPipeline
 from dwell.sources import tables
@@ -209,6 +209,35 @@ def document_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.document_totals(log_pipeline(spark, root).states)
 
 
+def related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Related articles from the reading lists of all readers but heavy ones, written once."""
+    path = new_work_dir(spark, "articles-read")
+    states = log_pipeline(spark, root).states
+    reads = audience.articles_read(states)
+    heavy = reports.heavy_readers(states).select("user_id").distinct()
+    reads.join(heavy, "user_id", "left_anti").write.parquet(path)
+    return audience.related_documents(spark.read.parquet(path))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Common readers of busy article-days, answered from a stored table of reader summaries."""
+    path = new_work_dir(spark, "reader-summaries")
+    audience.reader_summaries(log_pipeline(spark, root).states).write.parquet(path)
+    return audience.audience_overlap(spark.read.parquet(path))
+
+
+def reading_survival(spark: SparkSession, root: str) -> DataFrame:
+    received = tables.read_log_table(spark, root).select(F.max("received_at")).scalar()
+    return survival.reading_survival(survival.reading_lengths(log_pipeline(spark, root).sessions, received))
+
+
+def trending_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Trending articles from the hourly visits, written once."""
+    path = new_work_dir(spark, "hourly-visits")
+    document_visits(spark, root).write.parquet(path)
+    return survival.trending_documents(spark.read.parquet(path))
+
+
 # Approximate ----------------------------------------------------------------
 
 

@@ -567,3 +567,76 @@ SELECT DATE '1970-01-01' + first::INT AS cohort_day, (day - first)::INT AS day_o
   count(*) AS returned, count(*) / any_value(readers) AS retention
 FROM d JOIN c USING (reader) JOIN n USING (first) GROUP BY first, day
 """
+
+RELATED_DOCUMENTS = _LOG + f"""
+, heavy AS (
+  SELECT DISTINCT user_id FROM (
+    SELECT lower(user_id) AS user_id, count(*) AS visits FROM states
+    GROUP BY lower(user_id), date_trunc('hour', created_at AT TIME ZONE 'UTC') HAVING count(*) >= 20)
+), reads AS (
+  SELECT DISTINCT lower(user_id) AS user_id, document_id FROM states WHERE lower(user_id) NOT IN (SELECT user_id FROM heavy)
+), readers AS (SELECT document_id, count(*) AS n FROM reads GROUP BY ALL
+), pairs AS (
+  SELECT a.document_id, b.document_id AS related_document_id, count(*) AS shared_readers
+  FROM reads a JOIN reads b ON a.user_id = b.user_id AND a.document_id <> b.document_id GROUP BY ALL
+), compared AS (
+  SELECT p.*, shared_readers / (r.n + s.n - shared_readers) AS similarity
+  FROM pairs p JOIN readers r USING (document_id) JOIN readers s ON s.document_id = related_document_id
+)
+SELECT document_id, CAST(row_number() OVER w AS INTEGER) AS rank, related_document_id, shared_readers, similarity
+FROM compared
+WINDOW w AS (PARTITION BY document_id ORDER BY similarity DESC, shared_readers DESC, related_document_id)
+QUALIFY row_number() OVER w <= 10
+"""
+
+# Lines named by readers last seen before the cutoff: found by searching every text for every id.
+LOG_WITHOUT_INACTIVE_READERS = _BOTH_LOGS + """
+, readers AS (
+  SELECT user_id, max(created_at) < TIMESTAMPTZ '2026-03-05 00:00:00+00' AS inactive
+  FROM messages WHERE message_type = 'VisitCreate' GROUP BY user_id
+), visits AS (
+  SELECT visit_id, bool_and(inactive) AS inactive FROM messages JOIN readers USING (user_id) GROUP BY visit_id
+), named AS (
+  SELECT DISTINCT line_id FROM decoded JOIN readers ON inactive AND contains(lower(value), readers.user_id)
+)
+SELECT line_id, file_name, line_no, received_at, value FROM decoded
+WHERE line_id NOT IN (SELECT line_id FROM named)
+  AND line_id NOT IN (SELECT line_id FROM messages JOIN visits USING (visit_id) WHERE inactive AND message_type = 'VisitUpdate')
+"""
+
+MESSAGE_ARCHIVE = _BOTH_LOGS + """
+SELECT message_type, visit_id, user_id, document_id, created_at, engaged_seconds, completion, updated_at, count(*) AS copies,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id, min(received_at) AS first_received_at
+FROM messages GROUP BY ALL
+"""
+
+READING_SURVIVAL = _LOG + """
+, followed AS (
+  SELECT *, lead(creates) OVER (PARTITION BY visit_id ORDER BY start_us) AS following,
+         (SELECT epoch_us(max(received_at)) FROM visit_lines) AS until_us
+  FROM sessions
+), lengths AS (
+  SELECT s.document_id, greatest(s.engaged_seconds, 0) AS second, n.last_us + 3540000000 > until_us OR coalesce(following = 0, false) AS went_on
+  FROM states s JOIN followed n ON n.visit_id = s.visit_id AND n.sid = s.sid
+), ends AS (
+  SELECT document_id, second, count(*) AS ended FROM lengths WHERE NOT went_on GROUP BY ALL
+), risks AS (
+  SELECT e.document_id, e.second, ended, count(*) AS at_risk
+  FROM ends e JOIN lengths l ON l.document_id = e.document_id AND l.second >= e.second GROUP BY ALL
+)
+SELECT document_id, second, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY document_id ORDER BY second) AS share_reading
+FROM risks
+"""
+
+TRENDING_DOCUMENTS = _LOG + """
+, moments AS (SELECT DISTINCT window_start + INTERVAL 1 HOUR AS as_of FROM summaries
+), scores AS (
+  SELECT as_of, document_id, sum(visits * pow(0.5, (epoch_us(as_of) - epoch_us(window_start) - 3600000000) // 21600000000)) AS score
+  FROM moments JOIN summaries ON window_start < as_of AND window_start >= as_of - INTERVAL 168 HOUR
+  GROUP BY ALL
+)
+SELECT as_of, CAST(row_number() OVER w AS INTEGER) AS rank, document_id, score FROM scores
+WINDOW w AS (PARTITION BY as_of ORDER BY score DESC, document_id)
+QUALIFY row_number() OVER w <= 10
+"""

@@ -6,7 +6,7 @@ import pytest
 from compare import diff_rows, duck_connection, duck_rows, spark_rows
 from tables import data_dir
 
-from dwell.plans import jobs, queries
+from dwell.plans import archive, erasure, jobs, queries
 from dwell.plans import reference_sql as ref
 
 PAIRS = {
@@ -62,6 +62,11 @@ PAIRS = {
     "uniques_without_heavy_readers": (queries.uniques_without_heavy_readers, ref.UNIQUES_WITHOUT_HEAVY_READERS),
     "peak_concurrent_visits": (queries.peak_concurrent_visits, ref.PEAK_CONCURRENT_VISITS),
     "reader_retention": (queries.reader_retention, ref.READER_RETENTION),
+    "related_documents": (queries.related_documents, ref.RELATED_DOCUMENTS),
+    "erase_inactive_readers": (erasure.erase_inactive_readers, ref.LOG_WITHOUT_INACTIVE_READERS),
+    "message_archive": (archive.message_archive, ref.MESSAGE_ARCHIVE),
+    "reading_survival": (queries.reading_survival, ref.READING_SURVIVAL),
+    "trending_documents": (queries.trending_documents, ref.TRENDING_DOCUMENTS),
     "visit_duration_distribution": (queries.visit_duration_distribution, ref.VISIT_DURATION_DISTRIBUTION),
 }
 
