@@ -364,7 +364,8 @@ def copy_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 def first_of_each_group(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Documents without those that reach a smaller id by links; rows of one id stay or go together."""
     groups = copy_groups(docs, rule)
-    others = groups.where("component <> doc_id").select("doc_id").distinct()
+    # Written first, a short list of ids is known to be short, and goes to the texts instead of them to it.
+    others = stage(groups.where("component <> doc_id").select("doc_id").distinct(), "later-copies")
     return docs.join(others, "doc_id", "left_anti")
 
 
