@@ -87,9 +87,9 @@ def _best_in_windows(
         for start in range(0, len(batch), SCORED_ROWS):
             part = batch.slice(start, SCORED_ROWS)
             ids = part["vec_id"].to_numpy()
-            scores = inner_products(anchors.parts, matrix(part["parts"], anchors.parts.shape[1]))
             fits = (anchors.labels[:, None] == part["label"].to_numpy()) == same_label
             fits &= anchors.ids[:, None] != ids
+            scores = inner_products(anchors.parts, matrix(part["parts"], anchors.parts.shape[1]), fits)
             for nth in range(wide):
                 anchor, at = np.nonzero(fits & (scores >= low[:, nth, None]) & (scores <= high[:, nth, None]))
                 if not len(anchor):

@@ -11,7 +11,8 @@ Defined cases: vectors that are null or hold null or non-finite components,
 and rows without an id, take no part; a shorter vector has zeros at its end;
 rows of one id ask one query (with the smallest vector) and never answer it;
 ties go to the smaller id; with fewer than k candidates all are returned;
-an empty table gives an empty result.
+an empty table gives an empty result.  Scores are exact whatever the size of the
+components; one that no long can hold ends the search with an error.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwell.llm.staging import read_table, stage
+from dwell.llm.vectors import inner_products, is_usable, matrix, whole_parts
 
 #: Queries that one set of passes answers; bounds what is broadcast and what a task counts.
 QUERY_BLOCK = 4096
-BINS = 256
+#: A pass counts scores in 256 bins per query.
+BIN_BITS = 8
 #: Vectors that a task scores at once.
 SCORED_ROWS = 512
 #: Components are rounded down to this fraction.
@@ -37,52 +40,47 @@ SCALE = 64
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """(vec_id, parts): usable vectors with components floor(scale * x)."""
-    usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
-        .where(usable)
-        .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("parts"))
-    )
+    usable = F.col("vec_id").isNotNull() & is_usable(F.col("embedding"))
+    return vectors.where(usable).select("vec_id", whole_parts(F.col("embedding"), scale).alias("parts"))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Lists of numbers as rows, filled up with zeros; doubles hold all sums below 2**53 exactly."""
-    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(column), width))
-    out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
-    return out
-
-
-def _scored(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(vector ids, scores by query) for some vectors at a time; a query's own rows score minus infinity."""
+def _scored(
+    batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(vector ids, scores by query, which of these are answers) for some vectors at a time; no query answers itself."""
     for batch in batches:
         for start in range(0, len(batch), SCORED_ROWS):
             part = batch.slice(start, SCORED_ROWS)
             vec_ids = part["vec_id"].to_numpy()
-            scores = queries @ _matrix(part["parts"], queries.shape[1]).T
-            scores[ids[:, None] == vec_ids] = -np.inf
-            yield vec_ids, scores
+            answers = ids[:, None] != vec_ids
+            yield vec_ids, inner_products(queries, matrix(part["parts"], queries.shape[1]), answers), answers
+
+
+def _above(scores: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """How far scores lie above the lowest ones; as unsigned numbers, no distance overflows."""
+    return scores.view(np.uint64) - low.view(np.uint64)[:, None]
 
 
 def _kth_scores(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, bound: int) -> np.ndarray:
     """The k-th best score of each query, or the lowest possible if it has fewer; all scores lie within +-bound."""
-    low = np.full(len(ids), -float(bound))
+    low = np.full(len(ids), -bound)
     above = np.zeros(len(ids), np.int64)
     span = 2 * bound + 1
     while True:
-        width = -(-span // BINS)
-
-        def count(batches: Iterator[pa.RecordBatch], span=span, width=width) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(ids) * BINS, np.int64)
-            offsets = np.arange(len(ids))[:, None] * BINS
-            for _, scores in _scored(batches, ids, queries):
-                beyond = scores - low[:, None]
-                held = (beyond >= 0) & (beyond < span)
-                bins = (np.floor(beyond / width) + offsets)[held]
-                counts += np.bincount(bins.astype(np.int64), minlength=len(counts))
+        # Bins are a power of two wide.
+        shift = max(0, (span - 1).bit_length() - BIN_BITS)
+
+        def count(batches: Iterator[pa.RecordBatch], span=span, shift=shift) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(len(ids) << BIN_BITS, np.int64)
+            offsets = np.arange(len(ids))[:, None] << BIN_BITS
+            for _, scores, answers in _scored(batches, ids, queries):
+                beyond = _above(scores, low)
+                held = answers & (scores >= low[:, None]) & (beyond < np.uint64(span))
+                bins = (beyond >> np.uint64(shift)).view(np.int64) + offsets
+                counts += np.bincount(bins[held], minlength=len(counts))
             found = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found // BINS), pa.array(found % BINS), pa.array(counts[found])], names=["query", "bin", "n"]
+                [pa.array(found >> BIN_BITS), pa.array(found % (1 << BIN_BITS)), pa.array(counts[found])], names=["query", "bin", "n"]
             )
 
         counts = vectors.mapInArrow(count, "query long, bin long, n long").groupBy("query", "bin").agg(F.sum("n").alias("n"))
@@ -98,11 +96,12 @@ def _kth_scores(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int
         )
         # A query with fewer than k candidates reaches no bin and keeps its lowest score.
         rows = reached["query"].to_numpy()
-        low[rows] += reached["bin"].to_numpy() * width
+        steps = reached["bin"].to_numpy().astype(np.uint64) << np.uint64(shift)
+        low[rows] = (low[rows].view(np.uint64) + steps).view(np.int64)
         above[rows] += reached["before"].to_numpy()
-        if width == 1:
+        if not shift:
             return low
-        span = width
+        span = 1 << shift
 
 
 def _best(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> DataFrame:
@@ -110,9 +109,9 @@ def _best(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, least: np.nd
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 3
-        for vec_ids, scores in _scored(batches, ids, queries):
-            query, at = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            new = query, vec_ids[at], scores[query, at].astype(np.int64)
+        for vec_ids, scores, answers in _scored(batches, ids, queries):
+            query, at = np.nonzero(answers & (scores >= least[:, None]))
+            new = query, vec_ids[at], scores[query, at]
             query, vec_id, score = (np.concatenate(pair) for pair in zip(held, new, strict=True))
             order = np.lexsort((vec_id, -score, query))
             first = np.searchsorted(query[order], query[order])
@@ -137,9 +136,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if not len(table):
             continue
         ids = table["vec_id"].to_numpy()
-        matrix = _matrix(table["parts"].combine_chunks(), size.width)
-        bound = int(np.ceil(size.norm * np.sqrt((matrix**2).sum(axis=1).max()))) + 1
-        answers.append(_best(vectors, ids, matrix, _kth_scores(vectors, ids, matrix, k, bound), k))
+        parts = matrix(table["parts"].combine_chunks(), size.width)
+        # No score is larger than the product of two vectors' lengths, nor than a long.
+        bound = min(int(np.ceil(size.norm * np.sqrt((parts**2).sum(axis=1).max()) * (1 + 1e-9))) + 1, 2**63 - 1)
+        answers.append(_best(vectors, ids, parts, _kth_scores(vectors, ids, parts, k, bound), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = reduce(DataFrame.union, answers).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -35,8 +35,8 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of all rows with all rows, as 64-bit whole numbers.
+def inner_products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows with rows where they are wanted, as 64-bit whole numbers.
 
     Where the lengths of two vectors allow a product beyond 2**53, it is summed
     in Python's own numbers.  A product that no long can hold is an error.
@@ -48,7 +48,7 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return products.astype(np.int64)
     products[large] = 0
     exact = products.astype(np.int64)
-    for row, column in zip(*np.nonzero(large), strict=True):
+    for row, column in zip(*np.nonzero(large & wanted), strict=True):
         total = sum(int(x) * int(y) for x, y in zip(left[row], right[column], strict=True))
         if not -(2**63) < total < 2**63:
             raise OverflowError(f"the inner product of two vectors is {total}, which is too large for a long")

@@ -2,6 +2,7 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dwell.llm import topk
@@ -14,7 +15,7 @@ def brute_force(vectors, k, every):
             usable[vec_id] = np.floor(np.array(x, np.float32).astype(float) * 64)
     rows = []
     for q in (v for v in usable if v % every == 0):
-        scores = sorted((-int(usable[q] @ x), v) for v, x in usable.items() if v != q)[:k]
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(usable[q], x, strict=True)), v) for v, x in usable.items() if v != q)[:k]
         rows += [(q, rank, v, -score) for rank, (score, v) in enumerate(scores, 1)]
     return sorted(rows)
 
@@ -46,3 +47,13 @@ def test_equals_sql(spark):
         want = db.execute(topk.NEAREST_VECTORS).fetchall()
     got = topk.nearest_vectors(spark, root)
     assert sorted(map(tuple, got.select(*map(F.col, ("query_id", "rank", "vec_id", "score"))).collect())) == sorted(want)
+
+
+def test_large_components_are_exact(spark):
+    draw = np.random.default_rng(9)
+    vectors = [(i, [float(draw.choice([1e3, 1e6]) * x) for x in draw.normal(size=3)]) for i in range(60)] + [(60, [1.0, 1e-3, 1e9])]
+    frame = topk.whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    got = topk.top_k(frame, frame.where("vec_id % 20 = 0"), 7).collect()
+    assert sorted(map(tuple, got)) == brute_force(vectors, 7, 20)
+    with pytest.raises(Exception, match="too large for a long"):
+        topk.top_k(*[topk.whole_vectors(spark.createDataFrame([(0, [1e12]), (1, [1e12])], "vec_id long, embedding array<float>"))] * 2, 1).collect()
