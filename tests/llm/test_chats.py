@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import defaultdict
 
 from dwell.llm.chats import format_windows, read_windows, window_digests
@@ -27,7 +28,7 @@ def expected(rows):
 
 def test_every_turn_reads_back_once_from_small_windows(spark):
     rows = conversations()
-    windows = format_windows(spark.createDataFrame(rows, SCHEMA), window_tokens=20, history_tokens=12)
+    windows = format_windows(spark.createDataFrame(rows, SCHEMA), window_tokens=40, history_tokens=12, system_tokens=12)
     got = {r.conv_id: r for r in read_windows(windows).collect()}
     want = expected(rows)
     assert got.keys() == want.keys()
@@ -38,7 +39,7 @@ def test_every_turn_reads_back_once_from_small_windows(spark):
 
 def test_later_windows_open_with_the_system_turn_and_masked_history(spark):
     rows = [(1, 0, "system", "be kind")] + [(1, t, "assistant" if t % 2 == 0 else "user", f"turn {t}") for t in range(1, 12)]
-    windows = format_windows(spark.createDataFrame(rows, SCHEMA), window_tokens=20, history_tokens=8)
+    windows = format_windows(spark.createDataFrame(rows, SCHEMA), window_tokens=31, history_tokens=8, system_tokens=7)
     later = windows.orderBy("window").collect()[1:]
     assert later
     for window in later:
@@ -48,6 +49,22 @@ def test_later_windows_open_with_the_system_turn_and_masked_history(spark):
         assert learned == [t.removeprefix("### assistant: ") for t in turns[2:] if t.startswith("### assistant")]
 
 
+def test_no_window_exceeds_its_budget_but_for_a_single_longer_turn(spark):
+    draw = random.Random(5)
+    rows = [(c, t, ("user", "assistant")[t % 2], "w" * draw.choice([5, 40, 150, 380, 3000])) for c in range(8) for t in range(1, 40)]
+    rows += [(c, 0, "system", "s" * 100 * c) for c in range(6)]
+    windows = format_windows(spark.createDataFrame(rows, SCHEMA), window_tokens=200, history_tokens=50, system_tokens=60).collect()
+    repeated = 0
+    for window in windows:
+        turns = window.formatted.split("</turn>\n")[:-1]
+        tokens = sum(-(-(len(turn) + 8) // 4) for turn in turns)
+        assert tokens <= 200 or (len(turns) == 1 and window.n_context == 0)
+        repeated += window.n_context
+    assert repeated > 50 and sum(w.n_context == 0 for w in windows) > 8
+    read = sum(len(r.turns) for r in read_windows(spark.createDataFrame(windows)).collect())
+    assert read == len(rows)
+
+
 def test_digests(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "a###b"), (1, 2, "assistant", "c")]
     row = window_digests(format_windows(spark.createDataFrame(rows, SCHEMA))).first()
