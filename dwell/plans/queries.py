@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.operators import approx, audience, diagnostics, forecast, ingest, reports, sessions, summaries, survival, typed_feed
+from dwell.operators import approx, audience, clocks, diagnostics, forecast, ingest, reports, sessions, sittings, summaries, survival, typed_feed
 from dwell.operators import decode as dec
 from dwell.plans.pipeline import VisitPipeline
 from dwell.sources import tables
@@ -273,6 +273,17 @@ def collector_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
     return ingest.collector_quiet_hours(tables.read_log_table(spark, root))
 
 
+def collector_clock_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Clock offsets and drifts from the delays of all messages, counted and written once."""
+    path = new_work_dir(spark, "message-delays")
+    clocks.message_delays(log_pipeline(spark, root).messages).write.parquet(path)
+    return clocks.collector_clock_skew(spark.read.parquet(path))
+
+
+def reader_sittings(spark: SparkSession, root: str) -> DataFrame:
+    return sittings.reader_sittings(log_pipeline(spark, root).sessions)
+
+
 def visit_duration_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.visit_duration_distribution(log_pipeline(spark, root).sessions)
 

@@ -640,3 +640,38 @@ SELECT as_of, CAST(row_number() OVER w AS INTEGER) AS rank, document_id, score F
 WINDOW w AS (PARTITION BY as_of ORDER BY score DESC, document_id)
 QUALIFY row_number() OVER w <= 10
 """
+
+COLLECTOR_CLOCK_SKEW = _LOG + """
+, delays AS (
+  SELECT split_part(file_name, '/', 1) AS collector, epoch_us(received_at) // 3600000000 AS hour,
+         (epoch_us(received_at) - epoch_us(coalesce(created_at, updated_at))) / 1e6 AS delay
+  FROM decoded WHERE reason IS NULL
+), own AS (SELECT collector, hour, median(delay) AS delay FROM delays GROUP BY ALL
+), others AS (
+  SELECT o.collector, o.hour, median(d.delay) AS delay FROM own o JOIN delays d ON d.hour = o.hour AND d.collector <> o.collector GROUP BY ALL
+), apart AS (SELECT collector, hour, own.delay - others.delay AS difference FROM own JOIN others USING (collector, hour)
+), slopes AS (
+  SELECT a.collector, median((b.difference - a.difference) / ((b.hour - a.hour) / 24)) AS slope
+  FROM apart a JOIN apart b ON a.collector = b.collector AND b.hour > a.hour GROUP BY ALL
+), offsets AS (SELECT collector, count(*) AS hours, median(difference) AS middle FROM apart GROUP BY ALL)
+SELECT collector, count(*) AS messages, coalesce(any_value(hours), 0) AS hours,
+       any_value(middle) AS offset_seconds, any_value(slope) AS drift_seconds_per_day
+FROM delays LEFT JOIN offsets USING (collector) LEFT JOIN slopes USING (collector) GROUP BY collector
+"""
+
+READER_SITTINGS = _LOG + """
+, visits AS (
+  SELECT lower(s.user_id) AS user_id, s.created_at, greatest(s.created_at, lu.updated_at) AS ended, s.visit_id, s.document_id, s.engaged_seconds
+  FROM states s LEFT JOIN lu ON lu.visit_id = s.visit_id AND lu.sid = s.sid
+), breaks AS (
+  SELECT *, coalesce(created_at > max(ended) OVER (PARTITION BY user_id ORDER BY created_at, visit_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     + INTERVAL 59 MINUTE, true) AS begins
+  FROM visits
+), sittings AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY user_id ORDER BY created_at, visit_id ROWS UNBOUNDED PRECEDING) AS sitting FROM breaks
+)
+SELECT user_id, min(created_at) AS sitting_start, max(ended) AS sitting_end, count(*) AS visits, count(DISTINCT document_id) AS documents,
+       CAST(sum(engaged_seconds) AS BIGINT) AS engaged_seconds, first(document_id ORDER BY created_at, visit_id) AS entry_document_id,
+       last(document_id ORDER BY created_at, visit_id) AS exit_document_id
+FROM sittings GROUP BY user_id, sitting
+"""

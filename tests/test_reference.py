@@ -67,6 +67,8 @@ PAIRS = {
     "message_archive": (archive.message_archive, ref.MESSAGE_ARCHIVE),
     "reading_survival": (queries.reading_survival, ref.READING_SURVIVAL),
     "trending_documents": (queries.trending_documents, ref.TRENDING_DOCUMENTS),
+    "collector_clock_skew": (queries.collector_clock_skew, ref.COLLECTOR_CLOCK_SKEW),
+    "reader_sittings": (queries.reader_sittings, ref.READER_SITTINGS),
     "visit_duration_distribution": (queries.visit_duration_distribution, ref.VISIT_DURATION_DISTRIBUTION),
 }
 
