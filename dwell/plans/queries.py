@@ -22,6 +22,13 @@ def log_pipeline(spark: SparkSession, root: str, table: str = tables.LOG_TABLE)
     return VisitPipeline(tables.read_log_table(spark, root, table))
 
 
+def typed_log_pipeline(spark: SparkSession, root: str) -> VisitPipeline:
+    """The log's typed messages, written once, for queries that read both them and their sessions."""
+    path = new_work_dir(spark, "typed-messages")
+    log_pipeline(spark, root).messages.select("line_id", *dec.MESSAGE_COLUMNS).write.parquet(path)
+    return VisitPipeline(messages=spark.read.parquet(path))
+
+
 def feed_pipeline(spark: SparkSession, root: str) -> VisitPipeline:
     msgs = typed_feed.feed_messages(tables.read_typed_feed(spark, root))
     return VisitPipeline(messages=msgs, arrival="seq")
@@ -127,22 +134,22 @@ def split_visit_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflicting_creates(spark: SparkSession, root: str) -> DataFrame:
-    p = log_pipeline(spark, root)
+    p = typed_log_pipeline(spark, root)
     return diagnostics.conflicting_creates(p.messages, p.sessions)
 
 
 def update_ties(spark: SparkSession, root: str) -> DataFrame:
-    p = log_pipeline(spark, root)
+    p = typed_log_pipeline(spark, root)
     return diagnostics.update_ties(p.messages, p.sessions)
 
 
 def engaged_time_regressions(spark: SparkSession, root: str) -> DataFrame:
-    p = log_pipeline(spark, root)
+    p = typed_log_pipeline(spark, root)
     return diagnostics.engaged_time_regressions(p.messages, p.sessions)
 
 
 def updates_before_create(spark: SparkSession, root: str) -> DataFrame:
-    p = log_pipeline(spark, root)
+    p = typed_log_pipeline(spark, root)
     return diagnostics.updates_before_create(p.messages, p.sessions)
 
 

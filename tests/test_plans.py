@@ -67,7 +67,7 @@ def test_no_query_plans_a_cross_join_or_python(spark):
     names = [
         n for n in dir(queries)
         if not n.startswith("_") and callable(getattr(queries, n)) and getattr(queries, n).__module__ == queries.__name__
-        and n not in ("log_pipeline", "feed_pipeline", "summary_lines")
+        and n not in ("log_pipeline", "typed_log_pipeline", "feed_pipeline", "summary_lines")
     ]
     assert len(names) > 40
     for name in names:
