@@ -347,15 +347,13 @@ def copy_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         texts.select("doc_id", set_signature(F.col("text"), rule).alias("s")).select("doc_id", "s.*"),
         "set-signatures",
     )
-    sets = stage(
-        signed.where("n > 0 and doc_id is not null")
-        .groupBy("print", "n")
-        .agg(F.min(F.struct("doc_id", "parts", "sketch")).alias("first"))
-        .select(F.col("first.doc_id").alias("id"), "n", "print", "first.parts", "first.sketch"),
-        "distinct-sets",
+    # One document stands for all with its set; the parts and sketches of sets stay where they are.
+    first = stage(
+        signed.where("n > 0 and doc_id is not null").groupBy("print", "n").agg(F.min("doc_id").alias("doc_id")), "distinct-sets"
     )
+    sets = signed.join(first, ["doc_id", "n", "print"]).withColumnRenamed("doc_id", "id")
     parts = components(link_sets(texts, sets, rule))
-    named = sets.select("id", "n", "print").join(parts, "id", "left").select("n", "print", F.coalesce("component", "id").alias("component"))
+    named = first.withColumnRenamed("doc_id", "id").join(parts, "id", "left").select("n", "print", F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", "n", "print").join(named, ["n", "print"], "left").select(
         "doc_id", F.col("n").alias("n_grams"), F.coalesce("component", "doc_id").alias("component")
     )
