@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled so many bytes at a time; a longer text is handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True

@@ -12,7 +12,7 @@ position again that failed before.  The result is what merging would give.
 Defined cases: a null or empty text has no ids; control strings of special
 tokens are ordinary text; repeated rows each get their ids; an empty table
 gives an empty result; extra columns stay, but for those named ids or decoded
-in any letter case, whose place the results take.  A task holds a few million
+in any letter case, whose place the results take.  A task holds a million
 characters, or one text if that is longer, and some 15 times that in memory.
 """
 
@@ -41,7 +41,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED_WORDS = 200_000
 REMEMBERED_BORDERS = 1 << 17
 #: Texts are handled so many characters at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 class BytePairEncoder:
