@@ -92,6 +92,7 @@ def part_hashes(row: np.ndarray, gram: np.ndarray, n: np.ndarray, rule: Rule) ->
 
     Sets that differ in d n-grams differ in at most d parts.  A set with more than d parts that aren't
     empty therefore shares one of those; one with fewer is dealt again with another seed as well.
+    The lowest d + 1 parts are enough: at most d of them come before the lowest one that both sets have.
     """
     bounds = size_bounds(rule)
     own = np.searchsorted(bounds, n)
@@ -114,9 +115,14 @@ def part_hashes(row: np.ndarray, gram: np.ndarray, n: np.ndarray, rule: Rule) ->
             filled = np.flatnonzero(np.bincount(slot, minlength=len(sums)))
             owner = np.repeat(np.arange(len(n)), parts * left)[filled]
             place = (filled - first[owner]) + ((own[owner] + above) << 40) + (seed << 48)
-            rows.append(owner)
-            hashes.append(mix(sums[filled] + mix(place.astype(np.uint64))))
-            left &= np.bincount(owner, minlength=len(n)) <= most
+            part = mix(sums[filled] + mix(place.astype(np.uint64)))
+            order = np.lexsort((part, owner))
+            owner, part = owner[order], part[order]
+            held = np.bincount(owner, minlength=len(n))
+            kept = np.arange(len(owner)) - (np.cumsum(held) - held)[owner] <= most[owner]
+            rows.append(owner[kept])
+            hashes.append(part[kept])
+            left &= held <= most
             seed += 1
     row, part = np.concatenate(rows), np.concatenate(hashes)
     order = np.argsort(row, kind="stable")
