@@ -14,7 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
     Every id takes the smallest component among its neighbours, and then that
     component's own, which halves long chains; repeated until nothing changes.
     """
-    both = stage(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stage(edges.where("a <> b").select(F.inline(ways)).distinct(), "edges")
     found = stage(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("component")), "components")
     while True:
         offered = both.join(found.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "component")

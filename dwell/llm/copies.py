@@ -13,9 +13,11 @@
    Lists are ordered by set size and skipped where sizes alone rule a link out.
 5. Links form components.
 
-Large neighbourhoods are cut into blocks, and each pair of blocks is its own
-piece of work, so no task holds more than two blocks.  Nothing is capped: all
-pairs that may link are decided exactly.
+Large neighbourhoods are cut into blocks, and no task holds more than two.  A few
+sets are compared with all blocks.  Sets that these join are one group already;
+every other set is compared with each block.  So the work for a large group of
+near copies grows with the group, and every link that could join groups is
+still decided exactly.
 
 Defined cases: null and empty texts, and texts of blanks, have the empty set
 and link with nothing; a text with fewer words than an n-gram has one n-gram,
@@ -25,7 +27,7 @@ sets; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +45,12 @@ SIZE_STEP = 1.5
 BLOCK_SETS = 256
 #: Sketches are so many times smaller than sets, and a block holds more of them.
 SKETCHES_PER_SET = 8
+#: Sets of a large group that are compared with all of its others.
+GUESTS = 8
+#: Tasks that the members of one group are dealt to when they meet what is known of the group.
+SALTS = 64
+
+Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Rule(NamedTuple):
@@ -204,16 +212,62 @@ def index_meetings(sets: DataFrame) -> DataFrame:
     return met.union(met.select("hub", F.col("hub").alias("id")).distinct())
 
 
-def in_blocks(members: DataFrame, size: int) -> DataFrame:
-    """(cell, id) such that any two ids with the same hub meet in a cell of at most about two blocks of this size."""
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / size).alias("blocks"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    return (
-        members.join(blocks, "hub")
-        .select("hub", "id", mine.alias("mine"), F.explode(others).alias("other"))
-        .select(F.xxhash64("hub", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"), "id")
+def with_group(members: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Members (hub, id) with the columns of their group; those of one group are dealt to many tasks."""
+    dealt = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(dealt, ["hub", "salt"], how).drop("salt")
+
+
+def join_groups(members: DataFrame, sets: DataFrame, compare: Compare, size: int) -> DataFrame:
+    """(id, component): what comparing all pairs within each group (hub, id) would join.
+
+    ``compare`` gets sets (id, n, ...) by cell, ordered by n, and gives pairs (a, b).  A cell has one block
+    of a large group, of about this size, and the same few sets of the group.  These join most blocks of
+    near copies, so only sets outside the largest part of a group are compared with all others.
+    """
+
+    def compared(cells: DataFrame) -> DataFrame:
+        rows = cells.join(sets, "id").repartition("cell").sortWithinPartitions("cell", "n", "id")
+        return rows.mapInArrow(compare, "a long, b long")
+
+    counted = members.groupBy("hub").agg(F.ceil(F.count("*") / size).alias("blocks"))
+    large = stage(counted.where("blocks > 1"), "large-groups")
+    if large.isEmpty():
+        return components(compared(members.select(F.col("hub").alias("cell"), "id")))
+
+    placed = with_group(members, large, "left")
+    block = F.pmod(F.xxhash64("id", F.lit("block")), F.coalesce("blocks", F.lit(1)))
+    guests = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(GUESTS)]))
+    visits = (
+        placed.where("blocks > 1")
+        .groupBy("hub", "blocks")
+        .agg(guests.alias("guests"))
+        .select("hub", "blocks", F.explode("guests").alias("id"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("to"))
+        .where(F.col("to") != block)
     )
+    joined = components(compared(placed.select(F.xxhash64("hub", block).alias("cell"), "id").union(visits.select(F.xxhash64("hub", "to"), "id"))))
+
+    parts = stage(
+        placed.where("blocks > 1").join(joined, "id", "left").select("hub", "id", "blocks", F.coalesce("component", "id").alias("part")),
+        "parts-of-large-groups",
+    )
+    largest = parts.groupBy("hub", "part").count().groupBy("hub").agg(
+        F.max_by("part", F.struct("count", "part")).alias("largest"), F.ceil((F.sum("count") - F.max("count")) / size).alias("others")
+    )
+    open_groups = stage(largest.where("others > 0"), "open-groups")
+    if open_groups.isEmpty():
+        return joined
+    left = with_group(parts, open_groups, "inner")
+    everywhere = left.select("hub", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("row"), block.alias("column"))
+    outside = (
+        left.where("part <> largest")
+        .withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .where(F.col("column") != block)
+        .select("hub", "id", F.pmod(F.xxhash64("id", F.lit("row")), "others").alias("row"), "column")
+    )
+    more = compared(everywhere.union(outside).select(F.xxhash64("hub", "row", "column").alias("cell"), "id"))
+    return components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_sets(sizes: np.ndarray, sketches: list[bytes], rule: Rule) -> Iterator[np.ndarray]:
@@ -299,8 +353,8 @@ def linked(sets: list[np.ndarray], rule: Rule) -> Iterator[tuple[int, int]]:
                 yield i, int(j)
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Links (a, b) that join all linked sets (id, n, print, parts, sketch); texts are read from ``docs`` by id."""
+def linked_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """(id, component) of all linked sets (id, n, print, parts, sketch); texts are read from ``docs`` by id."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _groups(batches, "cell"):
@@ -311,7 +365,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
                 parts = np.unique(joined[group])
                 joined[np.isin(joined, parts)] = parts[0]
             shared = np.bincount(joined)[joined] > 1
-            yield _pairs(ids[joined[shared]], ids[shared], ["hub", "id"])
+            yield _pairs(ids[joined[shared]], ids[shared], ["a", "b"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _groups(batches, "cell"):
@@ -325,13 +379,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         parts = [_lists(*gram_sets(*part, rule.width), len(part[1]) - 1) for part in text_slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    met = in_blocks(index_meetings(sets), SKETCHES_PER_SET * BLOCK_SETS).join(sets.select("id", "n", "sketch"), "id")
-    near = stage(
-        met.repartition("cell").sortWithinPartitions("cell", "n", "id").mapInArrow(neighbours, "hub long, id long").distinct(),
-        "near-sets",
-    )
     # Neighbourhoods of different cells that overlap become one too: each set is compared in one place.
-    joined = components(near.select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    joined = join_groups(index_meetings(sets), sets.select("id", "n", "sketch"), neighbours, SKETCHES_PER_SET * BLOCK_SETS)
     full = stage(
         docs.select(F.col("doc_id").alias("id"), "text")
         .join(joined.select("id"), "id")
@@ -342,8 +391,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         .select("id", "n", "grams"),
         "near-grams",
     )
-    cells = in_blocks(joined.withColumnRenamed("component", "hub"), BLOCK_SETS).join(full, "id").repartition("cell").sortWithinPartitions("cell", "n", "id")
-    return stage(cells.mapInArrow(links, "a long, b long").distinct(), "set-links")
+    return join_groups(joined.select(F.col("component").alias("hub"), "id"), full, links, BLOCK_SETS)
 
 
 def copy_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -358,7 +406,7 @@ def copy_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         signed.where("n > 0 and doc_id is not null").groupBy("print", "n").agg(F.min("doc_id").alias("doc_id")), "distinct-sets"
     )
     sets = signed.join(first, ["doc_id", "n", "print"]).withColumnRenamed("doc_id", "id")
-    parts = components(link_sets(texts, sets, rule))
+    parts = linked_sets(texts, sets, rule)
     named = first.withColumnRenamed("doc_id", "id").join(parts, "id", "left").select("n", "print", F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", "n", "print").join(named, ["n", "print"], "left").select(
         "doc_id", F.col("n").alias("n_grams"), F.coalesce("component", "doc_id").alias("component")

@@ -104,6 +104,29 @@ def test_short_texts_that_grow_by_a_few_words(spark):
     assert got == brute_force(rows, Rule())
 
 
+def test_work_for_a_group_of_near_copies_grows_with_the_group(spark):
+    size, compared = 20, {}
+    for n in (400, 1600):
+        seen = spark.sparkContext.accumulator(0)
+
+        def close(batches, seen=seen):
+            """Ids are near when under 3/4 of the group apart; the last 5 are near nothing but each other."""
+            for cell in copies._groups(batches, "cell"):
+                ids = cell["id"].to_numpy()
+                seen.add(len(ids))
+                a, b = np.triu_indices(len(ids), 1)
+                a, b = ids[a], ids[b]
+                near = np.where((a >= n - 5) | (b >= n - 5), (a >= n - 5) & (b >= n - 5), abs(a - b) < n * 3 // 4)
+                yield copies._pairs(a[near], b[near], ["a", "b"])
+
+        members = spark.range(n).selectExpr("1L as hub", "id")
+        sets = spark.range(n).selectExpr("id", "1L as n")
+        got = {r.id: r.component for r in copies.join_groups(members, sets, close, size).collect()}
+        assert got == {i: 0 if i < n - 5 else n - 5 for i in range(n)}
+        compared[n] = seen.value
+    assert 400 < compared[400] and compared[1600] < 5 * compared[400]
+
+
 def test_links_join_what_is_linked():
     sets = [np.arange(n, n + 20) for n in (0, 1, 2, 50, 51, 90)]
     assert sorted(linked(sets, Rule(3, 90))) == [(0, 1), (1, 2), (3, 4)]
