@@ -21,13 +21,15 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,9 @@ REMEMBERED_BORDERS = 1 << 17
 #: Texts are handled so many characters at a time.
 SLICE_CHARS = 1_000_000
 
+#: A function of Arrow batches, and the schema of its results.
+Step = tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], T.StructType]
+
 
 class BytePairEncoder:
     """Encodes and decodes with one table of token bytes and ranks."""
@@ -171,44 +176,36 @@ def slices(sizes: np.ndarray, most: int = SLICE_CHARS) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
-def _added(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in docs.schema if f.name.lower() != name] + [T.StructField(name, kind)])
-
-
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Rows with the token ids of their ``text`` in ``ids``, an array of int in the text's place."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    schema = T.StructType([f for f in docs.schema if f.name.lower() not in ("text", "ids")])
+def _encoding(rows: T.StructType, ranks: Broadcast[bytes]) -> Step:
+    """What takes rows with ``text`` to rows with ``ids`` in its place."""
+    schema = T.StructType([f for f in rows if f.name.lower() not in ("text", "ids")])
     schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(shared.value)
+        coder = encoder(ranks.value)
         encode_one = coder.encode
         for batch in batches:
-            texts = batch["text"]
-            sizes = np.array([len(t) if t else 0 for t in texts.to_pylist()], dtype=np.int64)
-            for rows in slices(sizes):
+            for rows in slices(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy()):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 flat: list[np.ndarray] = []
                 ends = [0]
-                for text in part["text"].to_pylist():
-                    ids = encode_one(text or "")
+                for text in part["text"]:
+                    ids = encode_one(text.as_py() or "")
                     flat.append(ids)
                     ends.append(ends[-1] + len(ids))
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat)))
                 yield pa.RecordBatch.from_arrays([part[f.name] for f in schema[:-1]] + [ids], names=schema.names)
         coder.forget()
 
-    return docs.mapInArrow(encode, schema)
+    return encode, schema
 
 
-def decode_ids(rows: DataFrame, ranks: bytes) -> DataFrame:
-    """Rows with the bytes that their ``ids`` stand for, in ``decoded``."""
-    shared = rows.sparkSession.sparkContext.broadcast(ranks)
-    schema = _added(rows, "decoded", T.BinaryType())
+def _decoding(rows: T.StructType, ranks: Broadcast[bytes]) -> Step:
+    """What adds to rows with ``ids`` the bytes that these stand for."""
+    schema = T.StructType([f for f in rows if f.name.lower() != "decoded"]).add("decoded", T.BinaryType())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
+        tokens = {rank: token for token, rank in parse_ranks(ranks.value).items()}
         for batch in batches:
             lists = batch["ids"]
             sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -219,12 +216,30 @@ def decode_ids(rows: DataFrame, ranks: bytes) -> DataFrame:
                     [part[f.name] for f in schema[:-1]] + [pa.array(decoded, pa.binary())], names=schema.names
                 )
 
-    return rows.mapInArrow(decode, schema)
+    return decode, schema
+
+
+def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Rows with the token ids of their ``text`` in ``ids``, an array of int in the text's place."""
+    return docs.mapInArrow(*_encoding(docs.schema, docs.sparkSession.sparkContext.broadcast(ranks)))
+
+
+def decode_ids(rows: DataFrame, ranks: bytes) -> DataFrame:
+    """Rows with the bytes that their ``ids`` stand for, in ``decoded``."""
+    return rows.mapInArrow(*_decoding(rows.schema, rows.sparkSession.sparkContext.broadcast(ranks)))
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """The same as ``decode_ids`` of ``encode_texts``, with one Python worker for both in each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    encode, coded = _encoding(docs.schema, shared)
+    decode, schema = _decoding(coded, shared)
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), schema)
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, number of tokens, and digests of the ids and of the bytes they decode to."""
-    coded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    coded = encode_and_decode(docs.select("doc_id", "text"), ranks)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -7,7 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dwell.llm.bpe import SPLIT, decode_ids, encode_texts, encoder, read_ranks, token_digests
+from dwell.llm.bpe import SPLIT, decode_ids, encode_and_decode, encode_texts, encoder, read_ranks, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,7 @@ def test_rows_round_trip(spark):
     docs = spark.createDataFrame([(i, t, "ids", 1) for i, t in enumerate(texts)], "doc_id int, text string, IDS string, decoded int")
     coded = decode_ids(encode_texts(docs, read_ranks()), read_ranks()).collect()
     assert {r.doc_id: bytes(r.decoded).decode() for r in coded} == {i: t or "" for i, t in enumerate(texts)}
+    assert encode_and_decode(docs, read_ranks()).collect() == coded
 
 
 def test_digests(spark, usual):
