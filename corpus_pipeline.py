@@ -38,8 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids in place of each text, and the bytes that they decode to."""
-    ranks = bpe.read_ranks()
-    return bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    return bpe.encode_and_decode(docs, bpe.read_ranks())
 
 
 STAGES = [
