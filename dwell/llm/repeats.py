@@ -6,12 +6,15 @@ document with a smaller id, or further up in its own.
 1. Each 100-byte window is known by the smallest hash among the 40-byte
    strings in it.  Equal windows have equal smallest hashes, and only pieces
    of text whose smallest hash occurs more than once go further.
-2. Pieces are dealt out by that hash, in shards.  A window is four symbols, the
-   hashes of its 25-byte strings, and the windows of a shard are put in order by
-   stable sorts from the last symbol to the first.
-3. Shards with windows of the same hash are merged: the windows of both are
-   sorted together, symbol by symbol.  Neighbours that share all four symbols
-   are one repeated interval, of which the earliest window stays.
+2. Pieces are dealt out by that hash, in shards.  A window is a text of four
+   symbols, the hashes of its 25-byte strings, and each shard is kept as the
+   Burrows-Wheeler transform of these texts.
+3. Shards with windows of the same hash are merged by their transforms alone.
+   The interleaving of suffixes of one symbol less and the symbols before them
+   give the next one, so four passes of merging sorted lists interleave whole
+   windows, and none is sorted again.
+4. The transform also tells which neighbours have a common prefix of all four
+   symbols.  They are one repeated interval, of which the earliest window stays.
 
 A merged shard keeps one window of each interval, so thousands of copies take
 no more room than one.  A hash that very many texts share, such as that of a
@@ -111,56 +114,107 @@ def window_pieces(data: np.ndarray, offsets: np.ndarray) -> Pieces:
     return Pieces(np.searchsorted(offsets, first, "right") - 1, first, last, least[first], times)
 
 
-class Shard(NamedTuple):
-    """Distinct windows in suffix order: their symbols, one row for each depth, where they are, and if their hash is dealt out."""
+class Windows(NamedTuple):
+    """Windows in order of their places: symbols, one row for each depth, where they are, and if their hash is dealt out."""
 
     symbols: np.ndarray
     doc: np.ndarray
     start: np.ndarray
     shared: np.ndarray
 
-    def take(self, which: np.ndarray | slice) -> Shard:
-        return Shard(self.symbols[:, which], self.doc[which], self.start[which], self.shared[which])
+    def take(self, which: slice) -> Windows:
+        return Windows(self.symbols[:, which], self.doc[which], self.start[which], self.shared[which])
+
+
+class Shard(NamedTuple):
+    """Windows in suffix order, as the Burrows-Wheeler transform of their symbols.
+
+    Row h of ``before`` has the symbol before each suffix of h symbols, in the
+    order of these.  Row h of ``rest`` has, for each suffix of one symbol more,
+    in their order, the place among those of h symbols of what follows its first.
+    """
+
+    before: np.ndarray
+    rest: np.ndarray
+    doc: np.ndarray
+    start: np.ndarray
+    shared: np.ndarray
 
 
-def suffix_order(shard: Shard) -> np.ndarray:
-    """The suffix order of the windows, by sorting the order so far by the symbol before it."""
-    order = np.arange(len(shard.doc))
-    for symbols in shard.symbols[::-1]:
-        order = order[np.argsort(symbols[order], kind="stable")]
-    return order
+def transformed(windows: Windows) -> tuple[Shard, np.ndarray]:
+    """The transform of some windows, and their suffix order."""
+    order, before, rest = np.arange(len(windows.doc)), [], []
+    for symbols in windows.symbols[::-1]:
+        before.append(symbols[order])
+        rest.append(np.argsort(before[-1], kind="stable").astype(np.int32))
+        order = order[rest[-1]]
+    return Shard(np.stack(before), np.stack(rest), windows.doc[order], windows.start[order], windows.shared[order]), order
 
 
 def interleaved(one: Shard, other: Shard) -> Shard:
-    """Two ordered shards as one, by sorting the windows of both by one symbol after the other."""
-    both = Shard(*(np.concatenate(pair, axis=-1) for pair in zip(one, other, strict=True)))
-    order, block = np.arange(len(both.doc)), np.zeros(len(both.doc), np.int64)
-    for symbols in both.symbols:
-        refined = np.lexsort((symbols[order], block))
-        order, block = order[refined], block[refined]
-        new = np.ones(len(order), np.int64)
-        new[1:] = (symbols[order[1:]] != symbols[order[:-1]]) | (block[1:] != block[:-1])
-        block = np.cumsum(new)
-    return both.take(order)
+    """The transform of the windows of two shards, from the transforms of each.
+
+    Suffixes are in the order of their first symbol, then of the rest.  Where the
+    rests of both shards stand is known from the pass before, and each shard has
+    its own suffixes in order, so a pass only has to merge two sorted lists.
+    """
+    shards, n = (one, other), len(one.doc) + len(other.doc)
+    places = [np.arange(len(one.doc)), np.arange(len(one.doc), n)]
+    before, rest = np.empty((len(one.before), n), np.uint64), np.empty((len(one.rest), n), np.int32)
+    for h in range(len(before)):
+        firsts = [s.before[h][s.rest[h]] for s in shards]
+        rests = [at[s.rest[h]] for s, at in zip(shards, places, strict=True)]
+        # How many suffixes start with a smaller symbol ranks the symbols of both shards alike.
+        ranks = [np.searchsorted(firsts[0], first) + np.searchsorted(firsts[1], first) for first in firsts]
+        keys = [rank * n + at for rank, at in zip(ranks, rests, strict=True)]
+        for s, at in zip(shards, places, strict=True):
+            before[h, at] = s.before[h]
+        places = [np.arange(len(key)) + np.searchsorted(against, key) for key, against in zip(keys, keys[::-1], strict=True)]
+        for at, after in zip(places, rests, strict=True):
+            rest[h, at] = after
+    both = [np.empty(n, column.dtype) for column in one[2:]]
+    for s, at in zip(shards, places, strict=True):
+        for column, values in zip(both, s[2:], strict=True):
+            column[at] = values
+    return Shard(before, rest, *both)
+
+
+def interval_starts(shard: Shard) -> np.ndarray:
+    """Whether each window differs from the one before it, by the common prefixes of ever longer suffixes."""
+    new, interval = np.ones(len(shard.doc), bool), np.zeros(len(shard.doc), np.int32)
+    for before, rest in zip(shard.before, shard.rest, strict=True):
+        first, interval = before[rest], interval[rest]
+        new[1:] = (first[1:] != first[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(new, dtype=np.int32)
+    return new
+
+
+def thinned(shard: Shard, keep: np.ndarray) -> Shard:
+    """The transform of the marked windows only."""
+    before, rest, kept = [], [], keep
+    for symbols, after in zip(shard.before[::-1], shard.rest[::-1], strict=True):
+        after = after[kept]
+        kept = np.zeros(len(keep), bool)
+        kept[after] = True
+        before.append(symbols[kept])
+        rest.append((np.cumsum(kept, dtype=np.int32) - 1)[after])
+    return Shard(np.stack(before[::-1]), np.stack(rest[::-1]), shard.doc[keep], shard.start[keep], shard.shared[keep])
 
 
 def without_repeats(shard: Shard) -> tuple[Shard, np.ndarray]:
-    """The earliest window of each repeated interval of an ordered shard, and which windows are later ones."""
-    new = np.ones(len(shard.doc), bool)
-    new[1:] = shard.symbols[0, 1:] != shard.symbols[0, :-1]
-    for symbols in shard.symbols[1:]:
-        new[1:] |= symbols[1:] != symbols[:-1]
+    """The earliest window of each repeated interval, and which windows are later ones."""
+    new = interval_starts(shard)
     first = np.flatnonzero(new)
     length = np.diff(first, append=len(new))
     doc = np.minimum.reduceat(shard.doc, first)
     in_first = np.where(shard.doc == np.repeat(doc, length), shard.start, LAST_ID)
     start = np.minimum.reduceat(in_first, first)
     later = np.flatnonzero(in_first != np.repeat(start, length))
-    return Shard(shard.symbols[:, first], doc, start, shard.shared[first]), later
+    return thinned(shard, new)._replace(doc=doc, start=start), later
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Shard]]:
-    """(first hash, last hash, windows of the last hash from, shard) for consecutive pieces."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, Windows]]:
+    """(first hash, last hash, windows of the last hash from, windows) for consecutive pieces."""
     for batch in batches:
         lengths = np.diff(np.frombuffer(batch["piece"].buffers()[1], np.int32)[batch["piece"].offset :][: len(batch) + 1])
         windows = lengths - WINDOW + 1
@@ -175,13 +229,13 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int,
             nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = nth + np.repeat(np.cumsum(lengths[start:stop]) - lengths[start:stop], n)
             keys = part["key"].to_numpy()
-            shard = Shard(
+            found = Windows(
                 np.stack([symbols[at + d] for d in range(0, WINDOW, SYMBOL)]),
                 np.repeat(part["doc"].to_numpy(), n),
                 np.repeat(part["start"].to_numpy(), n) + nth,
                 np.repeat(part["shared"].to_numpy(zero_copy_only=False), n),
             )
-            yield keys[0], keys[-1], int(n[: np.searchsorted(keys, keys[-1])].sum()), shard
+            yield keys[0], keys[-1], int(n[: np.searchsorted(keys, keys[-1])].sum()), found
             start = stop
 
 
@@ -197,11 +251,13 @@ def _spans(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
 
 def _undecided(shard: Shard) -> pa.RecordBatch:
     """Windows that may start earlier in another task's part of their smallest hash, with 128 bits of hash for each."""
-    shard = shard.take(shard.shared)
-    hashes = np.full((2, len(shard.doc)), [[1], [2]], np.uint64)
-    for symbols in shard.symbols:
-        hashes = mix(hashes * np.uint64(_STEP) + symbols)
-    columns = [shard.doc, shard.start, shard.start + WINDOW, *hashes.view(np.int64)]
+    at = np.flatnonzero(shard.shared)
+    doc, start, hashes = shard.doc[at], shard.start[at], np.full((2, len(at)), [[1], [2]], np.uint64)
+    # A window is read out of the transform from its first symbol on.
+    for before, rest in zip(shard.before[::-1], shard.rest[::-1], strict=True):
+        at = rest[at]
+        hashes = mix(hashes * np.uint64(_STEP) + before[at])
+    columns = [doc, start, start + WINDOW, *hashes.view(np.int64)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=SPAN_COLUMNS)
 
 
@@ -210,13 +266,13 @@ def repeated_spans(pieces: DataFrame) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key, held = None, None
-        for first, last, last_from, shard in _shards(batches):
+        for first, last, last_from, found in _shards(batches):
             # Windows of the last hash may go on in the next shard and are held until it is through.
-            for part, key in [(shard.take(np.s_[:last_from]), first), (shard.take(np.s_[last_from:]), last)]:
+            for part, key in [(found.take(np.s_[:last_from]), first), (found.take(np.s_[last_from:]), last)]:
                 if not len(part.doc):
                     continue
-                order = suffix_order(part)
-                kept, later = without_repeats(part.take(order))
+                shard, order = transformed(part)
+                kept, later = without_repeats(shard)
                 later = np.sort(order[later])
                 yield _spans(part.doc[later], part.start[later])
                 if key == open_key:

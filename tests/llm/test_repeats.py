@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from dwell.llm import repeats
@@ -72,3 +73,24 @@ def test_a_line_among_different_texts_is_shared_out(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_merged_transforms_equal_the_transform_of_all_windows():
+    draw = np.random.default_rng(4)
+    for n, m in [(0, 5), (1, 1), (40, 300), (500, 500)]:
+        # Made-up windows of few different symbols, so that many have common prefixes.
+        symbols = draw.integers(0, 3, (4, n + m)).astype(np.uint64) << np.uint64(62)
+        every = repeats.Windows(symbols, np.arange(n + m), np.zeros(n + m, np.int64), np.ones(n + m, bool))
+        whole, order = repeats.transformed(every)
+        assert order.tolist() == sorted(range(n + m), key=lambda i: (*symbols[:, i], i))
+        one, other = (repeats.transformed(every.take(part))[0] for part in (np.s_[:n], np.s_[n:]))
+        both = repeats.interleaved(one, other)
+        for got, want in zip(both, whole, strict=True):
+            assert np.array_equal(got, want)
+        rows = [tuple(symbols[:, i]) for i in order]
+        new = repeats.interval_starts(both)
+        assert new.tolist() == [not i or rows[i] != rows[i - 1] for i in range(n + m)]
+        distinct = np.unique(symbols, axis=1)
+        again, _ = repeats.transformed(repeats.Windows(distinct, *[np.zeros(distinct.shape[1], np.int64)] * 3))
+        thin = repeats.thinned(both, new)
+        assert np.array_equal(thin.before[-1][thin.rest[-1]], again.before[-1][again.rest[-1]])
