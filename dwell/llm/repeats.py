@@ -47,7 +47,7 @@ WINDOW = 100
 GRAM = 40
 SYMBOL = 25
 #: Windows in a shard.
-SHARD_WINDOWS = 1_000_000
+SHARD_WINDOWS = 250_000
 #: Occurrences of one smallest hash that go to one task.
 HASH_SHARE = 20_000
 #: Hashes are computed for so many bytes at a time, which fit a core's cache.
