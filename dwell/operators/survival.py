@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +45,54 @@ def reading_survival(lengths: DataFrame) -> DataFrame:
     return at_risk.select("document_id", "second", "at_risk", "ended", left.alias("share_reading"))
 
 
+#: Articles scored at once, which bounds a task's memory.
+SCORED_ARTICLES = 4096
+
+
+def leading_documents(hourly_visits: DataFrame, top: int) -> DataFrame:
+    """(hour, document_id, score): the best ``top`` articles of each hour among every few thousand.
+
+    Hours are numbered from 1970.  An hour's scores depend on :data:`KEPT_HOURS` hours,
+    so an article's visits are gathered by spans of that length, each with the span
+    before it.  All scores of a span are then one product of its visits and what a
+    visit counts at each age, and only the leading ones leave the task.
+    """
+    hour = F.floor(F.unix_seconds("window_start") / 3600)
+    span = F.floor(hour / KEPT_HOURS)
+    place = F.pmod(hour, F.lit(KEPT_HOURS)).cast("int")
+    spans = F.array(
+        F.struct(span.alias("span"), (place + KEPT_HOURS).alias("place")), F.struct((span + 1).alias("span"), place.alias("place"))
+    )
+    gathered = (
+        hourly_visits.select("document_id", "visits", F.inline(spans))
+        .groupBy("span", "document_id")
+        .agg(F.collect_list("place").alias("places"), F.collect_list("visits").alias("visits"))
+        # Spans lie together, and an article's place decides between equal scores.
+        .sortWithinPartitions("span", "document_id")
+    )
+    age = KEPT_HOURS + np.arange(KEPT_HOURS)[:, None] - np.arange(2 * KEPT_HOURS)
+    counted = np.where((age >= 0) & (age < KEPT_HOURS), 0.5 ** (np.clip(age, 0, KEPT_HOURS) // HALVING_HOURS), 0.0)
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch["span"].to_numpy()
+            starts = np.flatnonzero(np.diff(spans, prepend=spans[:1] - 1))
+            for start, end in zip(starts, [*starts[1:], len(spans)], strict=True):
+                for first in range(start, end, SCORED_ARTICLES):
+                    rows = batch.slice(first, min(SCORED_ARTICLES, end - first))
+                    visits = np.zeros((len(rows), 2 * KEPT_HOURS))
+                    article = np.repeat(np.arange(len(rows)), rows["places"].value_lengths().to_numpy())
+                    np.add.at(visits, (article, rows["places"].flatten().to_numpy()), rows["visits"].flatten().to_numpy())
+                    scores = counted @ visits.T
+                    best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+                    score = np.take_along_axis(scores, best, axis=1)
+                    hours, at = np.nonzero(score)
+                    columns = [spans[start] * KEPT_HOURS + hours, rows["document_id"].take(pa.array(best[hours, at])), score[hours, at]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hour", "document_id", "score"])
+
+    return gathered.mapInArrow(lead, "hour long, document_id string, score double")
+
+
 def trending_documents(hourly_visits: DataFrame, top: int = 10) -> DataFrame:
     """The articles with the highest scores at the end of each hour that had visits.
 
@@ -48,15 +100,8 @@ def trending_documents(hourly_visits: DataFrame, top: int = 10) -> DataFrame:
     half as much for every full :data:`HALVING_HOURS` that have passed.  Scores are
     sums of halves of whole numbers, which doubles hold exactly in any order.
     """
-    hours = hourly_visits.select(F.col("window_start").alias("hour")).distinct()
-    aged = hourly_visits.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(KEPT_HOURS - 1))))
-    counted = F.col("visits") * F.pow(F.lit(0.5), F.floor(F.col("age") / HALVING_HOURS))
-    scores = (
-        aged.select("document_id", (F.col("window_start") + F.make_interval(hours=F.col("age"))).alias("hour"), counted.alias("score"))
-        .groupBy("hour", "document_id")
-        .agg(F.sum("score").alias("score"))
-        .join(hours, "hour", "left_semi")
-    )
+    hours = hourly_visits.select(F.floor(F.unix_seconds("window_start") / 3600).alias("hour")).distinct()
+    scores = leading_documents(hourly_visits, top).join(hours, "hour", "left_semi")
     rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("score"), "document_id"))
     ranked = scores.withColumn("rank", rank).where(F.col("rank") <= top)
-    return ranked.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("as_of"), "rank", "document_id", "score")
+    return ranked.select(F.timestamp_seconds((F.col("hour") + 1) * 3600).alias("as_of"), "rank", "document_id", "score")
