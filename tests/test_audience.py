@@ -58,3 +58,14 @@ def test_overlap_of_busy_days_stays_within_its_error(spark):
         one, two = readers[r.document_id, r.day], readers[r.other_document_id, r.other_day]
         assert abs(r.readers - len(one)) <= 0.05 * len(one) and abs(r.other_readers - len(two)) <= 0.05 * len(two)
         assert abs(r.shared_readers - len(one & two)) <= 0.05 * len(one | two)
+
+
+def test_pairs_are_counted_by_number_in_the_order_of_ids(spark):
+    """Ids are long, so pairs that carried them would weigh several times as much."""
+    reads = spark.createDataFrame([(f"u{n % 5}", f"{n * 7919 % 101:036}") for n in range(101)], "user_id string, document_id string")
+    numbered = sorted(audience.numbered_articles(reads).collect())
+    assert len({r.number for r in numbered}) == 101 and [r.number for r in numbered] == sorted(r.number for r in numbered)
+    plan = audience.related_documents(reads)._jdf.queryExecution().optimizedPlan()
+    counted = [line for line in plan.toString().splitlines() if "Aggregate" in line and "shared_readers" in line]
+    fields = {f.name for line in counted for f in reads.schema if f"{f.name}.document_id" in line}
+    assert counted and not fields
