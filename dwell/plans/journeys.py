@@ -17,7 +17,7 @@ TOLERANCE = 0.001
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -50,21 +50,29 @@ def long_run_shares(articles: DataFrame, steps: DataFrame, followed: float = FOL
     if not count:
         return articles.withColumn("share", F.lit(0.0))
     leaving = steps.groupBy("from_id").agg(F.sum("n").alias("all"))
-    chances = _stored(steps.join(leaving, "from_id").select("from_id", "to_id", (F.col("n") / F.col("all")).alias("chance")), "chances")
+    # Every step moves the chances and shares again, so they carry short numbers instead of ids.
+    numbers = _stored(articles.select("document_id", F.monotonically_increasing_id().alias("article")), "numbers")
+    chances = _stored(
+        steps.join(leaving, "from_id")
+        .join(numbers.select(F.col("document_id").alias("from_id"), F.col("article").alias("from")), "from_id")
+        .join(numbers.select(F.col("document_id").alias("to_id"), F.col("article").alias("to")), "to_id")
+        .select("from", "to", (F.col("n") / F.col("all")).alias("chance")),
+        "chances",
+    )
     anywhere = (1 - followed) / count
-    shares = articles.withColumn("share", F.lit(1.0 / count)).withColumn("change", F.lit(1.0))
+    shares = numbers.select("article", F.lit(1.0 / count).alias("share"), F.lit(1.0).alias("change"))
     while True:
-        passed = shares.join(chances, F.col("document_id") == F.col("from_id")).groupBy("to_id").agg(
+        passed = shares.join(chances, F.col("article") == F.col("from")).groupBy("to").agg(
             F.sum(F.col("share") * F.col("chance")).alias("passed")
         )
-        reached = shares.join(passed, F.col("document_id") == F.col("to_id"), "left")
-        step = _stored(reached.select("document_id", F.coalesce("passed", F.lit(0.0)).alias("passed"), F.col("share").alias("before"), "change"), "shares")
+        reached = shares.join(passed, F.col("article") == F.col("to"), "left")
+        step = _stored(reached.select("article", F.coalesce("passed", F.lit(0.0)).alias("passed"), F.col("share").alias("before"), "change"), "shares")
         total, change = step.agg(F.sum("passed"), F.sum("change")).first()
         # What no move passed on is spread over all articles.
         share = F.lit(followed) * (F.col("passed") + F.lit((1 - total) / count)) + F.lit(anywhere)
-        shares = step.select("document_id", share.alias("share"), F.abs(share - F.col("before")).alias("change"))
+        shares = step.select("article", share.alias("share"), F.abs(share - F.col("before")).alias("change"))
         if change * followed / (1 - followed) <= tolerance * anywhere:
-            return shares.select("document_id", "share")
+            return shares.join(numbers, "article").select("document_id", "share")
 
 
 def next_documents(states: DataFrame) -> DataFrame:
@@ -88,4 +96,5 @@ def next_documents(states: DataFrame) -> DataFrame:
 
 def next_documents_of_log(spark: SparkSession, root: str) -> DataFrame:
     """Moves between the articles of the log; visits are rebuilt once."""
-    return next_documents(_stored(log_pipeline(spark, root).states, "visit-states"))
+    visits = log_pipeline(spark, root).states.select("visit_id", "created_at", "user_id", "document_id")
+    return next_documents(_stored(visits, "visits"))

@@ -40,3 +40,12 @@ def test_equals_a_dense_solution(spark):
 
 def test_no_visits(spark):
     assert journeys.next_documents(spark.createDataFrame([], STATE)).isEmpty()
+
+
+def test_what_every_step_moves_holds_no_ids(spark, monkeypatch):
+    tables, stored = {}, journeys._stored
+    monkeypatch.setattr(journeys, "_stored", lambda df, name: tables.setdefault(name, df.dtypes) and stored(df, name))
+    articles = spark.createDataFrame([("a",), ("b",)], "document_id string")
+    shares = journeys.long_run_shares(articles, spark.createDataFrame([("a", "b", 1)], "from_id string, to_id string, n long"))
+    assert {r.document_id for r in shares.collect()} == {"a", "b"}
+    assert all(kind != "string" for name in ("chances", "shares") for _, kind in tables[name])
