@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwell.functions.columns import hour_floor, seconds_to_hours
+from dwell.functions.columns import hour_floor, pack_uuid, seconds_to_hours, unpack_uuid
 from dwell.operators import decode as dec
 from dwell.operators import sessions as ses
 from dwell.operators import typed_feed
@@ -58,6 +58,29 @@ def stream_log_lines(
     return with_arrival_order(stream_log_folder(spark, input_dir, max_files_per_trigger), arrival_index)
 
 
+def stream_log_messages(
+    spark: SparkSession,
+    input_dir: str,
+    arrival_index: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_ahead: str = MAX_AHEAD,
+) -> DataFrame:
+    """The typed messages of new log lines as a stream, with ``line_id`` for tie-breaks.
+
+    Messages dated more than ``max_ahead`` ahead are left out.  The join with
+    the arrival index may move every message, so lines are decoded before it
+    and their ids packed.  It may also move the whole index in each
+    micro-batch: give one of the files that the stream has yet to finish.
+    """
+    lines = stream_log_folder(spark, input_dir, max_files_per_trigger)
+    messages = dec.decode_messages(lines, keep=("file_name", "line_no")).where(~dated_ahead(max_ahead))
+    if arrival_index is None:
+        return with_arrival_order(messages, None)
+    ids = ("visit_id", "user_id", "document_id")
+    packed = messages.withColumns({c: pack_uuid(F.col(c)) for c in ids})
+    return with_arrival_order(packed, arrival_index).withColumns({c: unpack_uuid(F.col(c)) for c in ids})
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -234,9 +257,8 @@ def start_watermarked_summary(
     of Parquet files per batch, rewritten on replay); read it with
     :func:`read_watermarked_summary`.
     """
-    lines = stream_log_lines(spark, input_dir, arrival_index, max_files_per_trigger)
-    messages = dec.decode_lines(lines).where(F.col("reason").isNull()).select("line_id", *dec.MESSAGE_COLUMNS)
-    states = closed_visit_states(messages.where(~dated_ahead(max_ahead)), lateness)
+    messages = stream_log_messages(spark, input_dir, arrival_index, max_files_per_trigger, max_ahead)
+    states = closed_visit_states(messages, lateness)
     base = table_dir.rstrip("/")
 
     def fold(batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from dwell.functions.columns import hours_text, truncate_completion
+from dwell.functions.columns import hours_text, pack_uuid, truncate_completion, unpack_uuid
 
 
 def expected_hours_text(seconds: int) -> str:
@@ -29,3 +29,10 @@ def test_truncate_completion(spark):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, c double")
     got = [r.t for r in rows.orderBy("i").select(truncate_completion(F.col("c")).alias("t")).collect()]
     assert got == [0, 1, 2, -1, 0, 2147483647, -2147483648, 0]
+
+
+def test_packed_uuids_read_back_and_sort_as_their_text(spark):
+    values = ["0a000000-0000-4000-8000-00000000000f", "9f3c21de-7f38-4256-b801-413a75f66544", "ffffffff-ffff-ffff-ffff-ffffffffffff"]
+    rows = spark.createDataFrame([(v,) for v in [None, *reversed(values)]], "id string").select(pack_uuid(F.col("id")).alias("p"))
+    got = rows.orderBy("p").select(F.length("p").alias("n"), unpack_uuid(F.col("p")).alias("id")).collect()
+    assert [tuple(r) for r in got] == [(None, None), *((16, v) for v in values)]

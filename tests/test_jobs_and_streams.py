@@ -158,3 +158,27 @@ def test_watermarked_stream_closes_old_visits_exactly(spark, scratch):
     assert (uuid_of("d4"), 20) not in got
     start_future_messages(spark, inbox, f"{scratch}/future", f"{scratch}/future-ckpt").awaitTermination()
     assert [r.document_id for r in spark.read.parquet(f"{scratch}/future").collect()] == [uuid_of("d6")]
+
+
+def test_watermarked_stream_moves_typed_messages_to_find_their_arrival(spark, scratch):
+    """The arrival index decides between updates of one instant, and its join moves no text of the lines."""
+    from dwell.streaming.summary import read_watermarked_summary, start_watermarked_summary
+
+    files = {
+        "c/a.jsonl": [create("v1", DAY + "10:05:00Z", "u1", "d1"), update("v1", DAY + "10:20:00Z", 300, 1)],
+        "c/b.jsonl": [update("v1", DAY + "10:20:00Z", 60, 0.5), create("v2", DAY + "20:00:00Z", "u2", "d2"), "not json"],
+    }
+    # The first file's update arrived last.
+    index = [("c/a.jsonl", 1, 0), ("c/b.jsonl", 1, 1), ("c/a.jsonl", 2, 2), ("c/b.jsonl", 2, 3), ("c/b.jsonl", 3, 4)]
+    spark.createDataFrame(index, "file_name string, line_no int, line_id long").write.parquet(f"{scratch}/index")
+    write_files(f"{scratch}/inbox", files)
+    q = start_watermarked_summary(spark, f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ckpt", "1 hour", f"{scratch}/index")
+    q.awaitTermination()
+    got = [(r.document_id, r.visits, r.engaged_hours, r.completion) for r in read_watermarked_summary(spark, f"{scratch}/table").collect()]
+    assert got == [(uuid_of("d1"), 1, 300 / 3600, 1)]
+    plan = q._jsq.streamingQuery().lastExecution().analyzed()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    moved = {a.name(): a.dataType().typeName() for a in map(plan.left().output().apply, range(plan.left().output().size()))}
+    assert "value" not in moved
+    assert [moved[c] for c in ("visit_id", "user_id", "document_id")] == ["binary"] * 3
